@@ -23,7 +23,10 @@ from homestat.sources.districts import unified_districts as keep_unified
 from homestat.sources.manifest import DEFAULT_AS_OF
 from homestat.sources.sinks import write_dataset, write_report
 
-SAMPLE_ORDER = [F.asc_nulls_last("ListingKey"), F.asc_nulls_last("CloseDate"), F.asc_nulls_last("ClosePrice")]
+def sample_order():
+    """Fixed order of the metric samples: listing key, then close date, then price (nulls last)."""
+    return [F.asc_nulls_last("ListingKey"), F.asc_nulls_last("CloseDate"), F.asc_nulls_last("ClosePrice")]
+
 SAMPLE_COLUMNS = [
     "ListingKey", "PropertyType", "PropertySubType", "CountyOrParish", "CloseDate", "PurchaseContractDate",
     "ListingContractDate", "ClosePrice", "ListPrice", "OriginalListPrice", "LivingArea", *METRIC_COLUMNS,
@@ -206,12 +209,12 @@ def county_summary_top10(spark: SparkSession, data_dir: str, as_of: str = DEFAUL
 
 def metric_sample(spark: SparkSession, data_dir: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
     rows = keep_summary_ready(build_features(spark, data_dir, as_of))
-    return rows.orderBy(*SAMPLE_ORDER).limit(10).select(*SAMPLE_COLUMNS)
+    return rows.orderBy(*sample_order()).limit(10).select(*SAMPLE_COLUMNS)
 
 
 def strict_metric_sample(spark: SparkSession, data_dir: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
     rows = build_features_strict(spark, data_dir, as_of)
-    return rows.orderBy(*SAMPLE_ORDER).limit(10).select(*STRICT_SAMPLE_COLUMNS)
+    return rows.orderBy(*sample_order()).limit(10).select(*STRICT_SAMPLE_COLUMNS)
 
 
 def _strict(spark, data_dir, as_of, segment, keep_null_keys=True):
@@ -274,13 +277,13 @@ def run_features(spark: SparkSession, enriched_path: str, data_dir: str, output_
     out = {"features": write_dataset(stages.assign_district(rows, layer), os.path.join(output_dir, "sold_features"))}
     feats = spark.read.parquet(out["features"])
     if strict:
-        out["metric_sample"] = write_report(feats.orderBy(*SAMPLE_ORDER).limit(10).select(*STRICT_SAMPLE_COLUMNS), os.path.join(output_dir, "strict_metric_sample"))
+        out["metric_sample"] = write_report(feats.orderBy(*sample_order()).limit(10).select(*STRICT_SAMPLE_COLUMNS), os.path.join(output_dir, "strict_metric_sample"))
         for seg, measures in STRICT_MEASURES.items():
             summary = segment_summary(feats, SEGMENT_KEYS[seg], measures, keep_null_keys=seg != "county")
             out[f"strict_{seg}_summary"] = write_report(summary, os.path.join(output_dir, f"strict_{seg}_summary"))
     else:
         ready = keep_summary_ready(feats)
-        out["metric_sample"] = write_report(ready.orderBy(*SAMPLE_ORDER).limit(10).select(*SAMPLE_COLUMNS), os.path.join(output_dir, "metric_sample"))
+        out["metric_sample"] = write_report(ready.orderBy(*sample_order()).limit(10).select(*SAMPLE_COLUMNS), os.path.join(output_dir, "metric_sample"))
         for seg, keys in SEGMENT_KEYS.items():
             out[f"{seg}_summary"] = write_report(segment_summary(ready, keys, FULL_MEASURES), os.path.join(output_dir, f"{seg}_summary"))
         out["metric_null_counts"] = write_report(metric_null_counts_of(feats), os.path.join(output_dir, "metric_null_counts"))
