@@ -134,6 +134,25 @@ def largest_group_rows(df: DataFrame, keys: Sequence[str]) -> int:
     return int(sizes.agg(F.max("count")).first()[0] or 0)
 
 
+def _bounded_group_values(
+    df: DataFrame, keys: Sequence[str], measures: Mapping[str, Column | str], probs: Sequence[float]
+) -> DataFrame:
+    """One exact ``percentile`` aggregate per measure, for inputs whose groups are all
+    known to hold at most the small-group limit of rows (so every buffer is bounded)."""
+    group = F.struct(*[F.col(k) for k in keys]) if keys else F.struct(F.lit(0).alias("__all"))
+    plits = F.array(*[F.lit(p) for p in probs])
+    aggs = [
+        F.percentile(F.when(~F.isnan(_measure_col(spec).cast("double")), _measure_col(spec).cast("double")), plits).alias(f"__q{i}")
+        for i, spec in enumerate(measures.values())
+    ]
+    wide = df.groupBy(group.alias("__g")).agg(*aggs)
+    rows = [
+        F.struct(F.lit(name).alias("__m"), F.col(f"__q{i}").alias("__qs")) for i, name in enumerate(measures)
+    ]
+    long = wide.select("__g", F.inline(F.array(*rows))).where(F.col("__qs").isNotNull())
+    return long.select("__g", "__m", F.inline(F.arrays_zip(plits.alias("__p"), F.col("__qs").alias("__q"))))
+
+
 def grouped_quantiles(
     df: DataFrame,
     keys: Sequence[str],
@@ -156,6 +175,8 @@ def grouped_quantiles(
     probs = [float(p) for p in probs]
     if max_group_rows is None:
         max_group_rows = largest_group_rows(df, keys)
+    if max_group_rows <= small_group_limit:
+        return _bounded_group_values(df, keys, measures, probs)
     base = value_counts(df, keys, measures)
     stats = base.groupBy("__g", "__m").agg(
         F.sum("__c").alias("__n"), F.count(F.lit(1)).alias("__d"), F.min("__v").alias("__lo"), F.max("__v").alias("__hi")

@@ -7,7 +7,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from homestat.operators.quantiles import SMALL_GROUP_LIMIT, wide_quantiles
+from homestat.operators.quantiles import SMALL_GROUP_LIMIT, largest_group_rows, wide_quantiles
 
 # Measures of the full summary, in output order: (name, kind, source column).
 FULL_MEASURES = [
@@ -42,16 +42,18 @@ def segment_summary(
             rows = rows.where(F.col(k).isNotNull())
     group = F.struct(*[F.col(k) for k in keys])
     means = [(name, src) for name, kind, src in measures if kind == "mean"]
-    # One row per group: small, so it is kept for the size check and the final join.
-    counts = rows.groupBy(group.alias("__g")).agg(
-        F.count(F.lit(1)).alias("__rows"),
-        F.count(count_column).alias("transactions"),
-        *[F.avg(src).alias(name) for name, src in means],
-    ).persist()
-    largest = int(counts.agg(F.max("__rows")).first()[0] or 0)
     medians = {name: (src, 0.5) for name, kind, src in measures if kind == "median"}
-    wide = wide_quantiles(rows, keys, medians, small_group_limit=small_group_limit, max_group_rows=largest)
-    joined = counts.join(wide, "__g", "left")
+    simple = [F.count(count_column).alias("transactions"), *[F.avg(src).alias(name) for name, src in means]]
+    largest = largest_group_rows(rows, keys)
+    if largest <= small_group_limit:
+        # Every group is known to be bounded: one exact aggregate does it all.
+        joined = rows.groupBy(group.alias("__g")).agg(
+            *simple, *[F.median(src).alias(name) for name, (src, _p) in medians.items()]
+        )
+    else:
+        counts = rows.groupBy(group.alias("__g")).agg(*simple)
+        wide = wide_quantiles(rows, keys, medians, small_group_limit=small_group_limit, max_group_rows=largest)
+        joined = counts.join(wide, "__g", "left")
     return joined.select(
         *[F.col("__g")[k].alias(k) for k in keys],
         "transactions",

@@ -5,7 +5,7 @@ DataFrame functions:
 
 * Every polygon part becomes a bounding box plus its edge list. Edges are cut
   into horizontal bands (an edge is listed in every band its y-range touches,
-  padded by one band so rounding at band borders cannot lose it).
+  widened by a hair so rounding at band borders cannot lose it).
 * Per band, the candidate parts are gathered into one array sorted by layer
   position. This band table is derived from the polygon layer only; its size is
   checked before it is broadcast, and a shuffle join on the band is used beyond
@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 from homestat.functions.arith import web_mercator_x, web_mercator_y
 
 # Band heights per layer coordinate system (metres for Web Mercator, degrees for WGS84).
-DEFAULT_BAND_HEIGHT = {"EPSG:3857": 2000.0, "EPSG:4326": 0.02}
+DEFAULT_BAND_HEIGHT = {"EPSG:3857": 500.0, "EPSG:4326": 0.005}
 # Band rows above which the band table is joined by shuffle instead of broadcast.
 BROADCAST_BAND_LIMIT = 200_000
 
@@ -75,8 +75,10 @@ def band_table(districts: DataFrame, band_height: float) -> DataFrame:
     parts = polygon_parts(districts)
     edge_rows = parts.select("feature_pos", "DistrictName", "part", "xmin", "xmax", "ymin", "ymax", F.explode("edges").alias("e"))
     h = F.lit(float(band_height))
-    lo = F.floor(F.least(F.col("e.y1"), F.col("e.y2")) / h) - 1
-    hi = F.floor(F.greatest(F.col("e.y1"), F.col("e.y2")) / h) + 1
+    # Widen each edge's y-range by a hair so rounding at a band border cannot lose it.
+    pad = F.lit(float(band_height) * 1e-6)
+    lo = F.floor((F.least(F.col("e.y1"), F.col("e.y2")) - pad) / h)
+    hi = F.floor((F.greatest(F.col("e.y1"), F.col("e.y2")) + pad) / h)
     banded = edge_rows.select("*", F.explode(F.sequence(lo.cast("long"), hi.cast("long"))).alias("band"))
     per_part = banded.groupBy("band", "feature_pos", "DistrictName", "part", "xmin", "xmax", "ymin", "ymax").agg(
         F.collect_list("e").alias("edges")
@@ -117,7 +119,9 @@ def containing_districts(
 ) -> DataFrame:
     """Add ``districts``: the containing districts as ``array<struct<feature_pos, DistrictName>>``,
     lowest layer position first; null when ``x``/``y`` are null or no band holds the point."""
-    bands = band_table(districts, band_height)
+    # Kept for the size check and the join; Spark's cache also serves later queries
+    # that build the same band table from the same layer.
+    bands = band_table(districts, band_height).persist()
     n_bands = bands.count()
     bands = F.broadcast(bands) if n_bands <= broadcast_limit else bands
     keyed = points.withColumn("__band", F.floor(F.col("y") / F.lit(float(band_height))).cast("long"))

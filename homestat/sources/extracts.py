@@ -24,12 +24,12 @@ from homestat.schema import MISSING_TOKENS
 def null_missing_tokens(df: DataFrame, keep: Iterable[str] = ("source_file",)) -> DataFrame:
     """Turn exact missing-value tokens into nulls in every string column but ``keep``."""
     keep = set(keep)
-    tokens = F.array(*[F.lit(t) for t in MISSING_TOKENS])
     cols = []
     for field in df.schema.fields:
         c = F.col(field.name)
         if field.name not in keep and isinstance(field.dataType, T.StringType):
-            c = F.when(~F.array_contains(tokens, c), c).alias(field.name)
+            # A hash-set membership test (InSet), evaluated once per value.
+            c = F.when(~c.isin(MISSING_TOKENS), c).alias(field.name)
         cols.append(c)
     return df.select(*cols)
 
