@@ -15,6 +15,8 @@ STRIP_PATTERN = r"(?U)^\s+|\s+$"
 
 # An optionally signed decimal number with an optional exponent; no separators or suffixes.
 NUMBER_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
+# The same number with optional surrounding Unicode white space; anchored, so text fails fast.
+PADDED_NUMBER_PATTERN = r"(?U)^\s*[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\s*$"
 
 # An ISO calendar date, optionally with a time of day and up to six fraction digits.
 TIMESTAMP_PATTERN = r"^([0-9]{4})-[0-9]{2}-[0-9]{2}([T ][0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]{1,6})?)?$"
@@ -42,8 +44,8 @@ def is_residential(c: Column | str = "PropertyType", value: str = "Residential")
 
 def parse_number(c: Column | str) -> Column:
     """Text to double; anything that is not a plain decimal number becomes null, never NaN."""
-    s = strip_ws(_col(c).cast("string"))
-    return F.when(s.rlike(NUMBER_PATTERN), s.try_cast("double"))
+    s = _col(c).cast("string")
+    return F.when(s.rlike(PADDED_NUMBER_PATTERN), strip_ws(s).try_cast("double"))
 
 
 def parse_timestamp(c: Column | str) -> Column:
