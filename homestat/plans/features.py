@@ -166,12 +166,21 @@ def metric_null_counts(spark: SparkSession, data_dir: str, as_of: str = DEFAULT_
     return metric_null_counts_of(build_features(spark, data_dir, as_of))
 
 
-def summary_rows(spark: SparkSession, data_dir: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
-    return _persisted(keep_summary_ready(build_features(spark, data_dir, as_of)))
+def _needed(keys, measures) -> list[str]:
+    """Keys, the counted key and the measure sources: all a summary reads, so column
+    pruning reaches the extract scan and the large free-text columns are never read."""
+    cols = list(keys) + ["ListingKey"] + [src for _n, _k, src in measures]
+    return list(dict.fromkeys(cols))
+
+
+def summary_rows(spark: SparkSession, data_dir: str, keys, measures=FULL_MEASURES, as_of: str = DEFAULT_AS_OF) -> DataFrame:
+    rows = keep_summary_ready(build_features(spark, data_dir, as_of))
+    return _persisted(rows.select(*_needed(keys, measures)))
 
 
 def _segment(spark, data_dir, as_of, segment):
-    return segment_summary(summary_rows(spark, data_dir, as_of), SEGMENT_KEYS[segment], FULL_MEASURES)
+    keys = SEGMENT_KEYS[segment]
+    return segment_summary(summary_rows(spark, data_dir, keys, FULL_MEASURES, as_of), keys, FULL_MEASURES)
 
 
 def county_segment_summary(spark: SparkSession, data_dir: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
@@ -218,8 +227,9 @@ def strict_metric_sample(spark: SparkSession, data_dir: str, as_of: str = DEFAUL
 
 
 def _strict(spark, data_dir, as_of, segment, keep_null_keys=True):
-    rows = _persisted(build_features_strict(spark, data_dir, as_of))
-    return segment_summary(rows, SEGMENT_KEYS[segment], STRICT_MEASURES[segment], keep_null_keys=keep_null_keys)
+    keys, measures = SEGMENT_KEYS[segment], STRICT_MEASURES[segment]
+    rows = _persisted(build_features_strict(spark, data_dir, as_of).select(*_needed(keys, measures)))
+    return segment_summary(rows, keys, measures, keep_null_keys=keep_null_keys)
 
 
 def strict_county_summary(spark: SparkSession, data_dir: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
