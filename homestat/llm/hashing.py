@@ -42,11 +42,16 @@ def _power(n: int, up: bool) -> np.ndarray:
     return _POWERS[up]
 
 
-def span_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
-    """A 64-bit hash of each span [start, end) of a byte array; equal bytes, equal hash."""
+def byte_sums(data: np.ndarray) -> np.ndarray:
+    """Sums of the polynomial up to each byte, from which span_hashes takes any span."""
     sums = np.zeros(len(data) + 1, np.uint64)
     np.cumsum(_BYTE[data] * _power(len(data), True)[: len(data)], out=sums[1:])
-    return mix((sums[ends] - sums[starts]) * _power(len(data), False)[starts])
+    return sums
+
+
+def span_hashes(sums: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """A 64-bit hash of each span [start, end) of the bytes; equal bytes, equal hash."""
+    return mix((sums[ends] - sums[starts]) * _power(len(sums), False)[starts])
 
 
 def word_spans(data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -60,7 +65,7 @@ def word_spans(data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 def word_hashes(text: str | None) -> np.ndarray:
     """A hash of each word of the text in order, A-Z taken as a-z; none for null."""
     data = np.frombuffer((text or "").encode("utf-8", "surrogatepass").lower(), np.uint8)
-    return span_hashes(data, *word_spans(data))
+    return span_hashes(byte_sums(data), *word_spans(data))
 
 
 def shingle_set(text: str | None, words: int) -> np.ndarray:

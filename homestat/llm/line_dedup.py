@@ -15,58 +15,79 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from homestat.llm.hashing import mix, span_hashes, word_spans
+from homestat.llm.hashing import byte_sums, mix, span_hashes
+from homestat.llm.storage import stored
 
-#: A line of so many words is a chunk of its own; shorter ones are grouped.
-LONG_LINE = 10
+#: A line of so many bytes is a chunk of its own; shorter ones are grouped.
+LONG_LINE = 60
 #: Characters before and after a run of repeated chunks that are compared as well.
 AROUND = 500
+#: Bits of the filter that tells which rows cannot have repeated passages.
+FILTER_BITS = 1 << 26
 
+_STOP = np.zeros(256, bool)
+_STOP[list(b".!?")] = True
 
-def _chunk_spans(text: str) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """Hash, start and end (in characters) and number of words of each chunk of the text."""
+
+def _chunk_spans(text: str) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Hash, start and end (in characters) of each chunk of the text."""
     data = np.frombuffer(text.encode("utf-8", "replace"), np.uint8)
-    starts, ends = word_spans(data)
+    gap = data == 10
+    gap[1:] |= (data[1:] == 32) & _STOP[data[:-1]]
+    gaps = np.flatnonzero(gap)
+    starts, ends = np.append(0, gaps + 1), np.append(gaps, len(data))
+    filled = starts < ends
+    starts, ends = starts[filled], ends[filled]
     if not len(starts):
-        return (np.zeros(0, np.int64),) * 4
-    breaks = np.concatenate([[0], np.cumsum(data == 10)])
-    stop = np.isin(data[ends - 1], np.frombuffer(b".!?", np.uint8))
-    last = np.append(stop[:-1] | (breaks[starts[1:]] > breaks[ends[:-1]]), True)
-    to = np.flatnonzero(last)
-    first = np.concatenate([[0], to[:-1] + 1])
-    words = to - first + 1
-
-    lines = span_hashes(data, starts[first], ends[to])
+        return (np.zeros(0, np.int64),) * 3
+    sums = byte_sums(data)
+    lines = span_hashes(sums, starts, ends)
     rolled = mix(lines[:-1] * np.uint64(3) + lines[1:])
-    long = words >= LONG_LINE
+    long = ends - starts >= LONG_LINE
     # A chunk may end after any line but the last: one place in four is passed over.
-    cut = np.append((rolled % np.uint64(4) > 0) | long[:-1] | long[1:], True)
-    end = np.flatnonzero(cut)
-    begin = np.concatenate([[0], end[:-1] + 1])
-    characters = np.concatenate([[0], np.cumsum((data & 0xC0) != 0x80)])
-    at, up_to = starts[first[begin]], ends[to[end]]
-    return span_hashes(data, at, up_to).view(np.int64), characters[at], characters[up_to], np.add.reduceat(words, begin)
+    last = np.flatnonzero(np.append((rolled % np.uint64(4) > 0) | long[:-1] | long[1:], True))
+    first = np.append(0, last[:-1] + 1)
+    at, up_to = starts[first], ends[last]
+    chunks = span_hashes(sums, at, up_to).view(np.int64)
+    if not text.isascii():
+        characters = np.append(0, np.cumsum((data & 0xC0) != 0x80, dtype=np.int32))
+        at, up_to = characters[at], characters[up_to]
+    return chunks, at, up_to
 
 
 def _chunks(rows: DataFrame) -> DataFrame:
+    """id, row and the chunks of each text as arrays, so a text stays one row until it must not."""
+
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            for at in range(0, len(batch), 500):
-                part = batch.iloc[at : at + 500]
-                found = [_chunk_spans("" if pd.isna(t) else t) for t in part["text"]]
-                own = np.repeat(np.arange(len(part)), [len(f[0]) for f in found])
-                yield pd.DataFrame({
-                    "chunk": np.concatenate([f[0] for f in found]),
-                    "id": part["id"].to_numpy()[own], "row": part["row"].to_numpy()[own],
-                    "number": np.concatenate([np.arange(len(f[0])) for f in found]),
-                    "start": np.concatenate([f[1] for f in found]), "end": np.concatenate([f[2] for f in found]),
-                    "words": np.concatenate([f[3] for f in found]),
-                })
+            found = [_chunk_spans("" if pd.isna(text) else text) for text in batch["text"]]
+            spans = pd.DataFrame(found, columns=["chunk", "start", "end"], index=batch.index)
+            yield pd.concat([batch[["id", "row"]], spans], axis=1)
+
+    return rows.mapInPandas(cut, "id long, row long, chunk array<long>, start array<int>, end array<int>")
+
+
+def _may_be_among(keys: DataFrame, key: Column) -> Column:
+    """False only where `key` is not in the one column of `keys`.
+
+    The filter has one bit per value of the key modulo FILTER_BITS, so its size is fixed.
+    """
+    bit = F.pmod(F.col(keys.columns[0]), F.lit(FILTER_BITS)) + 1
+    parts = keys.groupBy(F.bitmap_bucket_number(bit)).agg(F.bitmap_construct_agg(F.bitmap_bit_position(bit))).collect()
+    bits = np.zeros((FILTER_BITS >> 15, 1 << 12), np.uint8)
+    for number, part in parts:
+        bits[number - 1] = np.frombuffer(part, np.uint8)
+    shared = keys.sparkSession.sparkContext.broadcast(bits.ravel())
+
+    def test(values: pd.Series) -> pd.Series:
+        at = values.to_numpy()
+        return pd.Series((shared.value[at >> 3] >> (at & 7)) & 1 == 1)
 
-    return rows.mapInPandas(cut, "chunk long, id long, row long, number int, start int, end int, words int")
+    test.__annotations__ = {"values": pd.Series, "return": pd.Series}
+    return F.pandas_udf(test, "boolean")(F.pmod(key, F.lit(FILTER_BITS)))
 
 
 def _shared_end(texts: pd.Series, others: pd.Series) -> pd.DataFrame:
@@ -95,29 +116,33 @@ def repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     """
     row = F.xxhash64(id_col, text_col).alias("row")
     rows = docs.select(F.coalesce(F.col(id_col).cast("long"), F.lit(-1)).alias("id"), row, F.col(text_col).alias("text"))
-    chunks = _chunks(rows)
+    chunks = stored(_chunks(rows))
+    repeated = chunks.select(F.explode("chunk").alias("chunk")).groupBy("chunk").count().where("count > 1").select("chunk")
+    places = chunks.select("id", "row", F.posexplode(F.arrays_zip("chunk", "start", "end")).alias("number", "at"))
+    places = places.select("at.chunk", "id", "row", "number", "at.start", "at.end").join(repeated, "chunk").distinct()
     place = F.struct("id", "row", "start", "end")
-    firsts = chunks.groupBy("chunk").agg(F.min(place).alias("first"), F.max(place).alias("last"))
-    firsts = firsts.where("first <> last").select("chunk", "first")
-    later = chunks.join(firsts, "chunk").where(place != F.col("first")).distinct()
+    firsts = places.groupBy("chunk").agg(F.min(place).alias("first"))
+    later = places.join(firsts, "chunk").where(place != F.col("first"))
 
     in_text = Window.partitionBy("id", "row").orderBy("number")
     of_run = Window.partitionBy("id", "row", "run")
-    later = (
+    later = stored(
         later.withColumn("run", F.col("number") - F.row_number().over(in_text))
         .withColumn("opens", F.col("number") == F.min("number").over(of_run))
         .withColumn("closes", F.col("number") == F.max("number").over(of_run))
-        .withColumn("run_words", F.sum("words").over(of_run))
-        .where(F.col("run_words") >= min(min_words, LONG_LINE))
+        .withColumn("long", F.max("end").over(of_run) - F.min("start").over(of_run) >= LONG_LINE)
+        .where("long")
+        .drop("number", "long")
     )
     originals = later.groupBy("chunk", "first").agg(F.max("opens").alias("opens"), F.max("closes").alias("closes"))
-    wanted = later.select("chunk", "id", "row", "start", "end", "opens", "closes", "run", "words").unionByName(
+    wanted = later.select("chunk", "id", "row", "start", "end", "opens", "closes", "run").unionByName(
         originals.select("chunk", "first.*", "opens", "closes"), allowMissingColumns=True
     )
+    rows = rows.where(_may_be_among(wanted.select("row"), F.col("row")))
     before = F.substring("text", F.greatest(F.col("start") - AROUND, F.lit(0)) + 1, F.least("start", F.lit(AROUND)))
     after = F.substring("text", F.col("end") + 1, F.lit(AROUND))
     texts = rows.join(wanted, ["id", "row"]).select(
-        "chunk", "id", "row", "start", "end", "run", "words",
+        "chunk", "id", "row", "start", "end", "run",
         F.substring("text", F.col("start") + 1, F.col("end") - F.col("start")).alias("passage"),
         F.when(F.col("opens"), before).alias("before"), F.when(F.col("closes"), F.reverse(after)).alias("after"),
     )
@@ -130,7 +155,7 @@ def repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
         .groupBy("id", "row", "run")
         .agg(
             F.min(F.col("start") - F.col("head.chars")).alias("start"), F.max(F.col("end") + F.col("tail.chars")).alias("end"),
-            F.sum(F.col("words") + F.col("head.words") + F.col("tail.words")).alias("words"),
+            F.sum(F.regexp_count("passage", F.lit(r"\S+")) + F.col("head.words") + F.col("tail.words")).alias("words"),
         )
         .where(F.col("words") >= min_words)
     )
@@ -147,9 +172,12 @@ def drop_repeated_passages(
     from end to end becomes empty. White space before a removed passage goes with it. Null and
     empty texts stay. A column named `removed` is replaced.
     """
-    spans = repeated_passages(docs, id_col, text_col, min_words).toDF("_id", "_row", "_spans")
-    key = F.coalesce(F.col(id_col).cast("long"), F.lit(-1)) == F.col("_id")
-    joined = docs.join(spans, key & (F.xxhash64(id_col, text_col) == F.col("_row")), "left")
+    spans = stored(repeated_passages(docs, id_col, text_col, min_words)).toDF("_id", "_row", "_spans")
+    row = F.xxhash64(id_col, text_col)
+    touched = _may_be_among(spans.select("_row"), row)
+    docs = docs.withColumn("removed", F.lit(0)).withColumn("_touched", touched)
+    same = (F.coalesce(F.col(id_col).cast("long"), F.lit(-1)) == F.col("_id")) & (row == F.col("_row"))
+    joined = docs.where("_touched").join(spans, same, "left")
     # Where spans overlap, the text goes on after the farthest end so far.
     far = F.transform("_spans", lambda _, k: F.array_max(F.slice(F.col("_spans.end"), 1, k + 1)))
     begins = F.concat(F.array(F.lit(0)), far)
@@ -157,8 +185,8 @@ def drop_repeated_passages(
     kept = F.zip_with(begins, ends, lambda a, b: F.substring(text_col, a + 1, F.greatest(b - a, F.lit(0))))
     cut = F.array_join(F.transform(kept, lambda part: F.rtrim(part, F.lit(" \t\r\n"))), "")
     removed = F.length(text_col) - F.aggregate(kept, F.lit(0), lambda n, part: n + F.length(part))
-    return (
-        joined.withColumn("removed", F.coalesce(removed, F.lit(0)))
-        .withColumn(text_col, F.when(F.col("_spans").isNull(), F.col(text_col)).otherwise(F.ltrim(cut, F.lit(" \t\r\n"))))
-        .drop("_id", "_row", "_spans")
+    cut = F.ltrim(cut, F.lit(" \t\r\n"))
+    joined = joined.withColumn("removed", F.coalesce(removed, F.lit(0))).withColumn(
+        text_col, F.when(F.col("_spans").isNull(), F.col(text_col)).otherwise(cut)
     )
+    return docs.where("not _touched").drop("_touched").unionByName(joined.drop("_touched", "_id", "_row", "_spans"))

@@ -50,7 +50,7 @@ def fitted_toxicity(spark: SparkSession, data_dir: str) -> toxicity.ToxicityMode
     """The model fitted on labelled documents, without the fifth that is held out."""
     labels = _table(spark, data_dir, "labels").select("doc_id", "toxic").where(~held_out(F.col("doc_id")))
     docs = _table(spark, data_dir, "documents").select("doc_id", "text")
-    return toxicity.fit_toxicity(docs.join(labels, "doc_id").select("doc_id", "text", "toxic"))
+    return toxicity.fit_toxicity(docs, labels)
 
 
 def held_out(doc_id: Column) -> Column:

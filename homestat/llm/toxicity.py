@@ -15,7 +15,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from homestat.llm.hashing import span_hashes
+from homestat.llm.hashing import byte_sums, span_hashes
 
 WINDOW, STRIDE, HIDDEN = 80, 64, 8
 TRIPLES, INPUTS = 1 << 14, 3
@@ -39,7 +39,7 @@ def _words(text: str | None) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     around = codes[:-2] * np.uint32(40503) + codes[1:-1] * np.uint32(2654435) + codes[2:] * np.uint32(97)
     triples = around[letter[1:-1]] & np.uint32(TRIPLES - 1)
     first = np.concatenate([[0], np.cumsum(ends - starts)[:-1]]) if len(starts) else starts
-    return span_hashes(data, starts, ends), triples, first
+    return span_hashes(byte_sums(data), starts, ends), triples, first
 
 
 class Lexicon:
@@ -255,19 +255,18 @@ class ToxicityModel:
         return _sigmoid(self._signs([self.lexicon.inputs(t) for t in texts]) @ self.last["w"]).astype(float)
 
 
-def fit_toxicity(labelled: DataFrame, rows: int = FIT_ROWS, chars: int = FIT_CHARS) -> ToxicityModel | float:
-    """A model from a DataFrame of (id, text, label), label 0 or 1.
+def fit_toxicity(docs: DataFrame, labels: DataFrame, rows: int = FIT_ROWS, chars: int = FIT_CHARS) -> ToxicityModel | float:
+    """A model from texts, as (id, text), and labels, as (id, label) with label 0 or 1.
 
-    It is fitted on at most `rows` texts with at most `chars` characters together, drawn by a hash
-    of the id; rows with a null label are left out. With one class only, or no rows, the result
-    is the share of label 1 (0 without rows), which then is every text's score.
+    It is fitted on at most `rows` labels, drawn by a hash of the id, and on at most `chars`
+    characters of their texts together; other labels are left out. With one class only, or no
+    rows, the result is the share of label 1 (0 without rows), which then is every text's score.
     """
-    labelled = labelled.toDF("id", "text", "label").where("label in (0, 1)")
-    drawn = labelled.select("id", F.xxhash64(F.lit(7), "id").alias("turn"), F.length("text").alias("n"))
-    drawn = drawn.orderBy("turn", "id").limit(rows)
-    so_far = F.sum(F.coalesce("n", F.lit(0))).over(Window.orderBy("turn", "id"))
-    drawn = drawn.withColumn("so_far", so_far).where(F.col("so_far") <= chars).select("id").distinct()
-    sample = labelled.join(F.broadcast(drawn), "id").orderBy("id", "text").toPandas()
+    turn = F.xxhash64(F.lit(7), "id")
+    drawn = labels.toDF("id", "label").where("label in (0, 1)").orderBy(turn, "id").limit(rows)
+    so_far = F.sum(F.coalesce(F.length("text"), F.lit(0))).over(Window.orderBy(turn, "id", "text"))
+    sample = docs.toDF("id", "text").join(F.broadcast(drawn), "id").withColumn("so_far", so_far)
+    sample = sample.where(F.col("so_far") <= chars).select("text", "label").toPandas()
     labels = sample["label"].to_numpy("f4")
     if len(sample) < 2 or labels.min() == labels.max():
         return float(labels.mean()) if len(labels) else 0.0
