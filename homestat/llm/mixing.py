@@ -25,7 +25,7 @@ def word_count(text: Column) -> Column:
 
 def letter_share(text: Column) -> Column:
     """A plain quality weight from 0.1 to 1: the share of letters and white space in the text."""
-    share = F.length(F.regexp_replace(text, r"[^\p{L}\s]+", "")) / F.length(text)
+    share = F.try_divide(F.length(F.regexp_replace(text, r"[^\p{L}\s]+", "")), F.length(text))
     return F.greatest(F.coalesce(share, F.lit(0.0)), F.lit(0.1))
 
 
