@@ -10,19 +10,21 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+# Patterns end with \z: $ would also match before a last line feed.
+
 # Leading or trailing Unicode white space (spaces, tabs, no-break spaces, line breaks).
 STRIP_PATTERN = r"(?U)^\s+|\s+$"
 
 # An optionally signed decimal number with an optional exponent; no separators or suffixes.
-NUMBER_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
+NUMBER_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
 # The same number with optional surrounding Unicode white space; anchored, so text fails fast.
-PADDED_NUMBER_PATTERN = r"(?U)^\s*[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\s*$"
+PADDED_NUMBER_PATTERN = r"(?U)^\s*[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\s*\z"
 
 # An ISO calendar date, optionally with a time of day and up to six fraction digits.
-TIMESTAMP_PATTERN = r"^([0-9]{4})-[0-9]{2}-[0-9]{2}([T ][0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]{1,6})?)?$"
+TIMESTAMP_PATTERN = r"^([0-9]{4})-[0-9]{2}-[0-9]{2}([T ][0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]{1,6})?)?\z"
 
 # An ISO calendar date alone.
-DATE_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
+DATE_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
 
 # Years a timestamp may carry; others are treated as junk.
 MIN_YEAR, MAX_YEAR = 1677, 2262

@@ -23,9 +23,9 @@ def run_chain(spark: SparkSession, data_dir: str, output_dir: str, as_of: str =
     }
     enriched = out["enrich"]["sold_enriched"]
     out["clean"] = clean.run_clean(spark, enriched, os.path.join(output_dir, "clean"))
-    out["features"] = features.run_features(spark, enriched, data_dir, os.path.join(output_dir, "features"))
-    out["features_strict"] = features.run_features(
-        spark, enriched, data_dir, os.path.join(output_dir, "features_strict"), strict=True
-    )
+    # Both variants write the feature table to the same path; the outlier step reads the default one.
+    feature_dir = os.path.join(output_dir, "features")
+    out["features_strict"] = features.run_features(spark, enriched, data_dir, feature_dir, strict=True)
+    out["features"] = features.run_features(spark, enriched, data_dir, feature_dir)
     out["outliers"] = outliers.run_outliers(spark, out["features"]["features"], os.path.join(output_dir, "outliers"))
     return out

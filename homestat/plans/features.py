@@ -71,6 +71,10 @@ STRICT_MEASURES = {
 }
 
 
+# The one column that needs the spatial join.
+DISTRICT = "UnifiedSchoolDistrict"
+
+
 def _persisted(df: DataFrame) -> DataFrame:
     # Summaries read the feature rows in two branches (counts and quantiles).
     return df.persist(StorageLevel.MEMORY_AND_DISK)
@@ -163,7 +167,7 @@ def metric_null_counts_of(features: DataFrame) -> DataFrame:
 
 
 def metric_null_counts(spark: SparkSession, data_dir: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
-    return metric_null_counts_of(build_features(spark, data_dir, as_of))
+    return metric_null_counts_of(stages.features(spark, data_dir, as_of, districts=False))
 
 
 def _needed(keys, measures) -> list[str]:
@@ -174,7 +178,7 @@ def _needed(keys, measures) -> list[str]:
 
 
 def summary_rows(spark: SparkSession, data_dir: str, keys, measures=FULL_MEASURES, as_of: str = DEFAULT_AS_OF) -> DataFrame:
-    rows = keep_summary_ready(build_features(spark, data_dir, as_of))
+    rows = keep_summary_ready(stages.features(spark, data_dir, as_of, districts=DISTRICT in keys))
     return _persisted(rows.select(*_needed(keys, measures)))
 
 
@@ -228,7 +232,8 @@ def strict_metric_sample(spark: SparkSession, data_dir: str, as_of: str = DEFAUL
 
 def _strict(spark, data_dir, as_of, segment, keep_null_keys=True):
     keys, measures = SEGMENT_KEYS[segment], STRICT_MEASURES[segment]
-    rows = _persisted(build_features_strict(spark, data_dir, as_of).select(*_needed(keys, measures)))
+    rows = stages.strict_features(spark, data_dir, as_of, districts=DISTRICT in keys)
+    rows = _persisted(rows.select(*_needed(keys, measures)))
     return segment_summary(rows, keys, measures, keep_null_keys=keep_null_keys)
 
 
@@ -262,7 +267,7 @@ def approx_county_medians(spark: SparkSession, data_dir: str, as_of: str = DEFAU
     The sketches merge map-side in bounded memory, so a hot county costs no more
     than any other.
     """
-    rows = keep_summary_ready(build_features(spark, data_dir, as_of))
+    rows = keep_summary_ready(stages.features(spark, data_dir, as_of, districts=False))
     return rows.groupBy("CountyOrParish").agg(
         F.count("ListingKey").alias("transactions"),
         approx_quantile("ClosePrice", 0.5, COUNTY_MEDIAN_ACCURACY).alias("approx_median_close_price"),
@@ -297,5 +302,6 @@ def run_features(spark: SparkSession, enriched_path: str, data_dir: str, output_
         for seg, keys in SEGMENT_KEYS.items():
             out[f"{seg}_summary"] = write_report(segment_summary(ready, keys, FULL_MEASURES), os.path.join(output_dir, f"{seg}_summary"))
         out["metric_null_counts"] = write_report(metric_null_counts_of(feats), os.path.join(output_dir, "metric_null_counts"))
-    out["spatial_match_stats"] = write_report(spatial_match_stats_of(feats, keep_unified(layer)), os.path.join(output_dir, "spatial_match_stats"))
+    stats = "strict_spatial_match_stats" if strict else "spatial_match_stats"
+    out["spatial_match_stats"] = write_report(spatial_match_stats_of(feats, keep_unified(layer)), os.path.join(output_dir, stats))
     return out

@@ -23,7 +23,7 @@ from homestat.schema import CORE_FIELDS, FILL_MARKER_COLUMNS, IQR_FIELDS, PROFIL
 from homestat.sources.manifest import DEFAULT_AS_OF
 from homestat.sources.sinks import write_dataset, write_report
 
-INTEGER_PATTERN = r"^[+-]?[0-9]+$"
+INTEGER_PATTERN = r"^[+-]?[0-9]+\z"
 DISTRIBUTION_PROBS = [("p01", 0.01), ("p05", 0.05), ("p25", 0.25), ("p75", 0.75), ("p95", 0.95), ("p99", 0.99)]
 
 
@@ -122,7 +122,7 @@ def headline_stats_of(all_rows: DataFrame) -> DataFrame:
     res = is_residential("PropertyType")
     price = F.when(res, parse_number("ClosePrice"))
     shares = all_rows.agg(
-        (F.count_if(res) / F.count(F.lit(1)) * 100).alias("residential_share_percent"),
+        (F.try_divide(F.count_if(res), F.count(F.lit(1))) * 100).alias("residential_share_percent"),
         F.avg(price).alias("average_close_price"),
     )
     med = wide_quantiles(all_rows.select(price.alias("ClosePrice")), [], {"median_close_price": ("ClosePrice", 0.5)})

@@ -103,17 +103,17 @@ def typed_features_input(spark: SparkSession, data_dir: str, as_of=None) -> Data
     return coerce_numeric(coerce_dates(rows, DATE_COLUMNS), FEATURE_NUMERIC)
 
 
-def features(spark: SparkSession, data_dir: str, as_of=None) -> DataFrame:
-    """Every enriched sold row with the sale metrics and its unified school district."""
+def features(spark: SparkSession, data_dir: str, as_of=None, districts: bool = True) -> DataFrame:
+    """Every enriched sold row with the sale metrics and, unless left out, its unified school district."""
     rows = sale_metrics(typed_features_input(spark, data_dir, as_of))
-    return assign_district(rows, districts_layer(spark, data_dir))
+    return assign_district(rows, districts_layer(spark, data_dir)) if districts else rows
 
 
-def strict_features(spark: SparkSession, data_dir: str, as_of=None) -> DataFrame:
+def strict_features(spark: SparkSession, data_dir: str, as_of=None, districts: bool = True) -> DataFrame:
     """Earlier variant: metric-ready rows only, then the same metrics; missing close month is 'NaT'."""
     rows = metric_ready_filter(typed_features_input(spark, data_dir, as_of))
     rows = sale_metrics(rows, missing_month="NaT")
-    return assign_district(rows, districts_layer(spark, data_dir))
+    return assign_district(rows, districts_layer(spark, data_dir)) if districts else rows
 
 
 def close_month(col: str = "CloseDate"):

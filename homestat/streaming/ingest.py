@@ -6,14 +6,15 @@ Extract files land in a folder (one landing file per extract file, with its
 
 * rows are kept only for the window's exact sold names (plain or ``_filled``),
   residential, with the close date parsed and the month's rate attached;
-* rows are written to partitions keyed by month and source file with dynamic
-  partition overwrite, so writing a file twice (a replayed batch after a restart)
-  rewrites the same content and no row is lost or repeated;
-* a small state table records, per month, the best file seen so far: a
-  ``_filled`` reissue outranks the plain file, so it replaces it whenever it
-  arrives, and a plain file arriving after its reissue is ignored. Readers keep
-  only the winning file of each month (a broadcast semi-join on the partition
-  columns, so superseded partitions are pruned, not read).
+* rows are written to partitions keyed by month, source file and batch with dynamic
+  partition overwrite, so a replayed batch rewrites its own content alone, and a file
+  that arrives in several batches keeps all its parts;
+* a small state table lists the files of each batch, in a partition of its own that is
+  written after the batch's rows. A ``_filled`` reissue outranks the plain file of its
+  month whenever it arrives. Readers keep only the winning file of each month (a
+  broadcast semi-join on the partition columns, so others are pruned, not read).
+
+A target belongs to one checkpoint, whose batch numbers its partitions carry.
 """
 
 from __future__ import annotations
@@ -21,7 +22,8 @@ from __future__ import annotations
 import logging
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -52,11 +54,15 @@ def _state_path(target_dir: str) -> str:
 
 
 def read_state(spark: SparkSession, target_dir: str) -> DataFrame:
-    path = _state_path(target_dir)
+    """The winning file of each month so far; none before the first batch."""
     try:
-        return spark.read.schema(STATE_SCHEMA).parquet(path)
-    except Exception:
+        seen = spark.read.schema(STATE_SCHEMA).parquet(_state_path(target_dir))
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
         return spark.createDataFrame([], STATE_SCHEMA)
+    best = seen.groupBy("month").agg(F.max(F.struct("file_rank", "source_file")).alias("best"))
+    return best.select("month", "best.source_file", "best.file_rank")
 
 
 def enrich_batch(batch: DataFrame, names: dict[str, tuple[str, int]], monthly_rates: DataFrame) -> DataFrame:
@@ -74,40 +80,31 @@ def enrich_batch(batch: DataFrame, names: dict[str, tuple[str, int]], monthly_ra
     return attach_monthly_rate(rows, monthly_rates, "CloseDate")
 
 
+def _write_batch(rows: DataFrame, batch_id: int, keys: list[str], path: str) -> None:
+    """Write rows to partitions of this batch; those of other batches stay untouched."""
+    rows = rows.withColumn("__batch", F.lit(batch_id))
+    writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    writer.partitionBy(*keys, "__batch").parquet(path)
+
+
 def merge_batch(
-    batch: DataFrame, target_dir: str, names: dict[str, tuple[str, int]], monthly_rates: DataFrame
+    batch: DataFrame, target_dir: str, names: dict[str, tuple[str, int]], monthly_rates: DataFrame, batch_id: int
 ) -> list[str]:
-    """Merge one micro-batch; returns the months whose content was replaced."""
+    """Merge one micro-batch; returns the months whose content may have changed."""
     spark = batch.sparkSession
-    arrived = {r.source_file for r in batch.select("source_file").distinct().collect()}
-    arrived = [(names[f][0], f, names[f][1]) for f in arrived if f in names]
+    arrived = [r.source_file for r in batch.select("source_file").distinct().collect() if r.source_file in names]
     if not arrived:
         return []
-    current = {r.month: (r.file_rank, r.source_file) for r in read_state(spark, target_dir).collect()}
-    winners: dict[str, tuple[int, str]] = {}
-    for month, name, rank in arrived:
-        best = winners.get(month)
-        if best is None or rank > best[0]:
-            winners[month] = (rank, name)
-    changed = {m: w for m, w in winners.items() if m not in current or w[0] >= current[m][0]}
-    if not changed:
-        return []
-    rows = enrich_batch(batch.where(F.col("source_file").isin([w[1] for w in changed.values()])), names, monthly_rates)
-    (
-        rows.drop("__rank")
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("__month", "source_file")
-        .parquet(target_dir)
-    )
-    state = {**current, **changed}
-    spark.createDataFrame(
-        [(m, name, rank) for m, (rank, name) in sorted(state.items())], STATE_SCHEMA
-    ).coalesce(1).write.mode("overwrite").parquet(_state_path(target_dir))
-    missing_rate = rows.where(F.col("rate_30yr_fixed").isNull()).count()
-    if missing_rate:
-        log.warning("%d ingested sold rows of months %s have no monthly rate", missing_rate, sorted(changed))
-    return sorted(changed)
+    rows = enrich_batch(batch.where(F.col("source_file").isin(arrived)), names, monthly_rates)
+    missing = Observation("missing_rates")
+    rows = rows.drop("__rank").observe(missing, F.count_if(F.col("rate_30yr_fixed").isNull()).alias("rows"))
+    _write_batch(rows, batch_id, ["__month", "source_file"], target_dir)
+    state = spark.createDataFrame([(names[f][0], f, names[f][1]) for f in sorted(arrived)], STATE_SCHEMA)
+    _write_batch(state.coalesce(1), batch_id, [], _state_path(target_dir))
+    months = sorted({names[f][0] for f in arrived})
+    if missing.get["rows"]:
+        log.warning("%d ingested sold rows of months %s have no monthly rate", missing.get["rows"], months)
+    return months
 
 
 def start_sold_ingest(
@@ -127,10 +124,10 @@ def start_sold_ingest(
     for derived tables that follow the enriched one.
     """
     names = window_sold_names(extract_files, as_of)
-    rates = monthly_rates.persist()
+    rates = monthly_rates
 
-    def handle(batch: DataFrame, _batch_id: int) -> None:
-        changed = merge_batch(batch, target_dir, names, rates)
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        changed = merge_batch(batch, target_dir, names, rates, batch_id)
         if changed and on_merged is not None:
             on_merged(batch.sparkSession, changed)
 

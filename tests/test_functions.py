@@ -3,6 +3,7 @@ import datetime as dt
 from pyspark.sql import functions as F
 
 from homestat.functions import floor_days_between, is_residential, month_key, parse_number, parse_timestamp, safe_divide
+from homestat.functions.parse import parse_date
 
 
 def _one(spark, values, expr, schema="v string"):
@@ -55,3 +56,9 @@ def test_month_key(spark):
     df = spark.createDataFrame([(dt.datetime(2024, 3, 5, 23, 30),), (None,)], "t timestamp_ntz")
     assert [r[0] for r in df.select(month_key("t")).collect()] == ["2024-03", None]
     assert [r[0] for r in df.select(month_key("t", "NaT")).collect()] == ["2024-03", "NaT"]
+
+
+def test_text_with_a_last_line_feed_is_no_date(spark):
+    rows = spark.createDataFrame([("2024-01-05",), ("2024-01-05\n",)], "d string")
+    got = rows.select(parse_date("d").isNotNull(), parse_timestamp("d").isNotNull()).collect()
+    assert [tuple(r) for r in got] == [(True, True), (False, False)]
