@@ -106,6 +106,31 @@ def _shared_end(texts: pd.Series, others: pd.Series) -> pd.DataFrame:
     return pd.DataFrame(out, columns=["chars", "words"])
 
 
+def _passages(rows: DataFrame, wanted: DataFrame) -> DataFrame:
+    """`wanted`, spans of texts, with each span's passage and the text before and (reversed) after it."""
+    fields = wanted.columns[2:]
+    spans = wanted.groupBy("id", "row").agg(F.collect_list(F.struct(*fields)).alias("spans"))
+    joined = rows.join(spans, ["id", "row"])
+
+    def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            for at in range(0, len(batch), 200):
+                part = batch.iloc[at : at + 200]
+                own = np.repeat(np.arange(len(part)), part["start"].map(len))
+                out = pd.DataFrame({name: np.concatenate(part[name].to_list()) for name in fields})
+                texts = part["text"].to_list()
+                places = list(zip(own, out["start"].to_list(), out["end"].to_list(), strict=True))
+                out["passage"] = [texts[k][a:b] for k, a, b in places]
+                out["before"] = [texts[k][max(a - AROUND, 0) : a] for k, a, _ in places]
+                out["after"] = [texts[k][b : b + AROUND][::-1] for k, _, b in places]
+                yield out.assign(id=part["id"].to_numpy()[own], row=part["row"].to_numpy()[own])
+
+    types = dict(wanted.dtypes)
+    schema = ", ".join(f"{name} {types[name]}" for name in [*fields, "id", "row"])
+    arrays = joined.select("id", "row", "text", *(F.col(f"spans.{name}").alias(name) for name in fields))
+    return arrays.mapInPandas(cut, f"{schema}, passage string, before string, after string")
+
+
 def repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", min_words: int = 30) -> DataFrame:
     """id, row and spans of every text that repeats passages of earlier ones.
 
@@ -124,39 +149,43 @@ def repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     firsts = places.groupBy("chunk").agg(F.min(place).alias("first"))
     later = places.join(firsts, "chunk").where(place != F.col("first"))
 
+    # Neighbouring chunks that repeat neighbouring chunks of one text are compared as one passage.
+    later = later.withColumn("shift", F.col("start") - F.col("first.start"))
     in_text = Window.partitionBy("id", "row").orderBy("number")
-    of_run = Window.partitionBy("id", "row", "run")
-    later = stored(
-        later.withColumn("run", F.col("number") - F.row_number().over(in_text))
-        .withColumn("opens", F.col("number") == F.min("number").over(of_run))
-        .withColumn("closes", F.col("number") == F.max("number").over(of_run))
-        .withColumn("long", F.max("end").over(of_run) - F.min("start").over(of_run) >= LONG_LINE)
-        .where("long")
-        .drop("number", "long")
+    in_copy = Window.partitionBy("id", "row", "first.id", "first.row", "shift").orderBy("number")
+    copies = (
+        later.withColumn("run", F.col("number") - F.row_number().over(in_text) + 1)
+        .withColumn("part", F.col("number") - F.row_number().over(in_copy))
+        .groupBy("id", "row", "run", F.col("first.id").alias("from_id"), F.col("first.row").alias("from_row"), "shift", "part")
+        .agg(F.min("start").alias("start"), F.max("end").alias("end"))
     )
-    originals = later.groupBy("chunk", "first").agg(F.max("opens").alias("opens"), F.max("closes").alias("closes"))
-    wanted = later.select("chunk", "id", "row", "start", "end", "opens", "closes", "run").unionByName(
-        originals.select("chunk", "first.*", "opens", "closes"), allowMissingColumns=True
+    run = Window.partitionBy("id", "row", "run")
+    copies = stored(
+        copies.withColumn("size", F.max("end").over(run) - F.min("start").over(run))
+        .where(F.col("size") >= LONG_LINE)
+        .withColumns({"from_start": F.col("start") - F.col("shift"), "from_end": F.col("end") - F.col("shift")})
+        .drop("shift", "part", "size")
     )
-    rows = rows.where(_may_be_among(wanted.select("row"), F.col("row")))
-    before = F.substring("text", F.greatest(F.col("start") - AROUND, F.lit(0)) + 1, F.least("start", F.lit(AROUND)))
-    after = F.substring("text", F.col("end") + 1, F.lit(AROUND))
-    texts = rows.join(wanted, ["id", "row"]).select(
-        "chunk", "id", "row", "start", "end", "run",
-        F.substring("text", F.col("start") + 1, F.col("end") - F.col("start")).alias("passage"),
-        F.when(F.col("opens"), before).alias("before"), F.when(F.col("closes"), F.reverse(after)).alias("after"),
+    source = ["from_id", "from_row", "from_start", "from_end"]
+    originals = copies.select(*source).distinct()
+    wanted = copies.select("id", "row", "start", "end", "run", *source).union(
+        originals.select(*source, F.lit(-1), *source)
     )
-    first = texts.where("run is null").select("chunk", *(F.col(c).alias(f"first_{c}") for c in ("passage", "before", "after")))
-    equal = texts.where("run is not null").join(first, "chunk").where("passage = first_passage")
+    texts = _passages(rows.where(_may_be_among(wanted.select("row"), F.col("row"))), wanted)
+    first = texts.where("run < 0").select(*source, *(F.col(c).alias(f"first_{c}") for c in ("passage", "before", "after")))
+    equal = texts.where("run >= 0").join(first, source).where("passage = first_passage")
     shared_end = F.pandas_udf(_shared_end, "chars int, words int")
     head, tail = shared_end("before", "first_before"), shared_end("after", "first_after")
     spans = (
-        equal.withColumns({"head": head, "tail": tail})
-        .groupBy("id", "row", "run")
+        equal.withColumns({"head": head, "tail": tail, "words": F.regexp_count("passage", F.lit(r"\S+"))})
+        .withColumn("words", F.col("words") + F.col("head.words") + F.col("tail.words"))
+        .groupBy("id", "row", "run", F.col("start").alias("at"))
         .agg(
             F.min(F.col("start") - F.col("head.chars")).alias("start"), F.max(F.col("end") + F.col("tail.chars")).alias("end"),
-            F.sum(F.regexp_count("passage", F.lit(r"\S+")) + F.col("head.words") + F.col("tail.words")).alias("words"),
+            F.max("words").alias("words"),  # repeated rows give a passage more than once
         )
+        .groupBy("id", "row", "run")
+        .agg(F.min("start").alias("start"), F.max("end").alias("end"), F.sum("words").alias("words"))
         .where(F.col("words") >= min_words)
     )
     return spans.groupBy("id", "row").agg(F.sort_array(F.collect_list(F.struct("start", "end"))).alias("spans"))
