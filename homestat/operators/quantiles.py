@@ -1,25 +1,21 @@
 """Exact and approximate grouped quantiles that stay bounded under skew.
 
 Spark's ``percentile`` is exact but keeps every distinct value of a group in one
-aggregation buffer, so a hot group (one list office may hold a third of all
-sales) would be merged in a single task. ``grouped_quantiles`` avoids that:
-
-1. Rows are reduced to ``(group, measure, value) -> count`` with map-side partial
-   aggregation. The shuffle is keyed on the value too, so a hot group is spread
-   over all partitions.
-2. Groups whose distinct-value count is at most ``small_group_limit`` take Spark's
-   exact ``percentile`` with the count as frequency: the buffer is bounded by the
-   limit, never by the group's row count.
-3. Larger groups are resolved by histogram refinement. Each level splits the
-   current value interval into ``buckets`` equal-width buckets, counts rows per
-   bucket (again partially aggregated), and moves each target rank into its
-   bucket's tight ``[min, max]``. After two levels the interval holds a sliver of
-   the value range; its few distinct values are sorted to pick the exact rank.
+aggregation buffer, so a hot group (one list office may hold a third of all sales)
+would be merged in a single task. ``grouped_quantiles`` finds the wanted ranks by
+counting instead, the same way for groups of every size:
+
+1. Rows become ``(group, measure, value) -> count``, combined before the shuffle.
+   The shuffle is keyed on the value too, so a hot group lies on all partitions.
+2. Counts per magnitude (1,024 buckets for each doubling of the absolute value) show
+   which buckets hold the wanted ranks. Extreme values only fill buckets of their own.
+3. Those buckets are split into 2^21 equal steps and counted again.
+4. A double has 2^52 steps for each doubling, so about 2^21 distinct values at most can
+   be left in a step. A running count over them gives the value at each rank.
 
 Interpolation is linear at position ``(n - 1) * p`` of the sorted non-null values,
-the same rule as Spark's ``percentile``. Everything is one lazy plan: no action,
-no driver-side loop, and the result is a pure function of the data, so a lost
-executor only recomputes its share.
+the same rule as Spark's ``percentile``. Building the plan runs no job, and the plan
+reads its input's value counts three times, from one reused shuffle.
 """
 
 from __future__ import annotations
@@ -30,10 +26,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-# Distinct values above which a group leaves the single-buffer path.
-SMALL_GROUP_LIMIT = 1_000_000
-# Buckets per refinement level.
-BUCKETS = 65_536
+# Buckets for each doubling of the absolute value, and steps within a bucket.
+BUCKETS_PER_DOUBLING = 1024
+STEPS = 2**21
+# log2 of a positive double lies between -1074 and 1024, so buckets shifted by this are positive.
+LOWEST_EXPONENT = 1075
 
 
 def _measure_col(spec: Column | str) -> Column:
@@ -52,159 +49,89 @@ def value_counts(df: DataFrame, keys: Sequence[str], measures: Mapping[str, Colu
     return long.groupBy("__g", "__m", "__v").agg(F.count(F.lit(1)).alias("__c"))
 
 
-def _rank_targets(stats: DataFrame, probs: Sequence[float]) -> DataFrame:
-    """Per group and measure, the zero-based ranks each probability needs."""
-    pos = [(F.col("__n") - 1).cast("double") * F.lit(float(p)) for p in probs]
-    ranks = F.array_distinct(F.flatten(F.array(*[F.array(F.floor(x), F.ceil(x)) for x in pos])))
-    return stats.select("__g", "__m", F.explode(ranks.cast("array<long>")).alias("__r"))
+def _magnitude(value: Column) -> Column:
+    """A bucket number that never falls as the value rises; infinities have their own."""
+    size = F.abs(value)
+    level = F.when(size == float("inf"), F.lit(2 * LOWEST_EXPONENT * BUCKETS_PER_DOUBLING)).otherwise(
+        F.floor((F.log2(size) + LOWEST_EXPONENT) * BUCKETS_PER_DOUBLING)
+    )
+    return F.when(value == 0, F.lit(0)).otherwise(F.signum(value) * level).cast("long")
 
 
-def _bucket(lo: str, hi: str, buckets: int) -> Column:
-    width = F.col(hi) - F.col(lo)
-    raw = F.floor((F.col("__v") - F.col(lo)) / width * F.lit(float(buckets)))
-    return F.when(width > 0, F.least(raw, F.lit(buckets - 1))).otherwise(F.lit(0)).cast("long")
+def _step(value: Column, low: Column, high: Column) -> Column:
+    """The value's step between the lowest and highest value of its bucket."""
+    return F.when(high > low, F.floor((value - low) / (high - low) * STEPS)).otherwise(F.lit(0)).cast("long")
 
 
-def _refine(base: DataFrame, located: DataFrame, buckets: int) -> DataFrame:
-    """One refinement level: move each target ``(__r, __below)`` into a bucket of its interval."""
-    intervals = located.select("__g", "__m", "__lo", "__hi").distinct()
-    inside = base.join(intervals, ["__g", "__m"]).where(F.col("__v").between(F.col("__lo"), F.col("__hi")))
-    hist = inside.groupBy("__g", "__m", "__lo", "__hi", _bucket("__lo", "__hi", buckets).alias("__b")).agg(
-        F.sum("__c").alias("__cnt"), F.min("__v").alias("__blo"), F.max("__v").alias("__bhi")
-    )
-    w = Window.partitionBy("__g", "__m", "__lo", "__hi").orderBy("__b")
-    hist = hist.withColumn("__before", F.sum("__cnt").over(w) - F.col("__cnt"))
-    joined = located.join(hist, ["__g", "__m", "__lo", "__hi"])
-    start = F.col("__below") + F.col("__before")
-    hit = (start <= F.col("__r")) & (F.col("__r") < start + F.col("__cnt"))
-    return joined.where(hit).select(
-        "__g", "__m", "__r",
-        F.col("__blo").alias("__lo"), F.col("__bhi").alias("__hi"), start.alias("__below"),
-    )
+def _holding_ranks(counted: DataFrame, within: Sequence[str], order: str, ranks: Column) -> DataFrame:
+    """Rows of ``counted`` that hold a wanted rank, with those ranks counted from the row's start."""
+    running = Window.partitionBy(*within).orderBy(order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    placed = counted.withColumn("__before", F.sum("__count").over(running) - F.col("__count"))
+    start, size = F.col("__before"), F.col("__count")
+    held = F.filter(ranks, lambda r: (r["left"] >= start) & (r["left"] < start + size))
+    held = F.transform(held, lambda r: F.struct(r["rank"].alias("rank"), (r["left"] - start).alias("left")))
+    return placed.withColumn("__ranks", held).where(F.size("__ranks") > 0).drop("__before", "__count")
 
 
-def _pick_exact(base: DataFrame, located: DataFrame) -> DataFrame:
-    """Resolve each target to the exact value at its rank inside its (narrow) interval."""
-    intervals = located.select("__g", "__m", "__lo", "__hi").distinct()
-    inside = base.join(intervals, ["__g", "__m"]).where(F.col("__v").between(F.col("__lo"), F.col("__hi")))
-    sorted_values = inside.groupBy("__g", "__m", "__lo", "__hi").agg(
-        F.sort_array(F.collect_list(F.struct("__v", "__c"))).alias("__vals")
-    )
-    joined = located.join(sorted_values, ["__g", "__m", "__lo", "__hi"])
-    offset = F.col("__r") - F.col("__below")
-    init = F.struct(F.lit(0).cast("long").alias("cum"), F.lit(None).cast("double").alias("val"))
-
-    def step(acc, x):
-        nxt = acc["cum"] + x["__c"]
-        found = acc["val"].isNull() & (nxt > offset)
-        return F.struct(nxt.alias("cum"), F.when(found, x["__v"]).otherwise(acc["val"]).alias("val"))
-
-    value = F.aggregate("__vals", init, step, lambda acc: acc["val"])
-    return joined.select("__g", "__m", "__r", value.alias("__value"))
-
-
-def _large_group_values(base: DataFrame, large: DataFrame, probs: Sequence[float], buckets: int) -> DataFrame:
-    targets = _rank_targets(large, probs).join(large.select("__g", "__m", "__lo", "__hi"), ["__g", "__m"])
-    located = targets.withColumn("__below", F.lit(0).cast("long"))
-    located = _refine(base, located, buckets)
-    located = _refine(base, located, buckets)
-    ranked = _pick_exact(base, located)
-    rows = []
-    for p in probs:
-        pos = (F.col("__n") - 1).cast("double") * F.lit(float(p))
-        rows.append(F.struct(F.lit(float(p)).alias("__p"), pos.alias("__pos")))
-    wanted = large.select("__g", "__m", F.inline(F.array(*rows)))
-    lo = ranked.select("__g", "__m", F.col("__r").alias("__rlo"), F.col("__value").alias("__vlo"))
-    hi = ranked.select("__g", "__m", F.col("__r").alias("__rhi"), F.col("__value").alias("__vhi"))
-    out = (
-        wanted.withColumn("__rlo", F.floor("__pos").cast("long"))
-        .withColumn("__rhi", F.ceil("__pos").cast("long"))
-        .join(lo, ["__g", "__m", "__rlo"])
-        .join(hi, ["__g", "__m", "__rhi"])
-    )
-    value = F.when(F.col("__rlo") == F.col("__rhi"), F.col("__vlo")).otherwise(
-        (F.col("__rhi") - F.col("__pos")) * F.col("__vlo") + (F.col("__pos") - F.col("__rlo")) * F.col("__vhi")
+def quantiles_of_counts(counts: DataFrame, probs: Sequence[float]) -> DataFrame:
+    """``(__g, __m, __p, __q)`` from the value counts that ``value_counts`` returns."""
+    probs = [float(p) for p in probs]
+    group = ["__g", "__m"]
+    valued = counts.withColumn("__bucket", _magnitude(F.col("__v")))
+
+    def position(p: float) -> Column:
+        return (F.col("__n") - 1) * F.lit(p)
+
+    buckets = valued.groupBy(*group, "__bucket").agg(
+        F.sum("__c").alias("__count"), F.min("__v").alias("__low"), F.max("__v").alias("__high")
+    ).withColumn("__n", F.sum("__count").over(Window.partitionBy(*group)))
+    ranks = F.array_distinct(F.array(*[f(position(p)).cast("long") for p in probs for f in (F.floor, F.ceil)]))
+    ranks = F.transform(ranks, lambda r: F.struct(r.alias("rank"), r.alias("left")))
+    buckets = _holding_ranks(buckets, group, "__bucket", ranks)
+
+    in_bucket = [*group, "__bucket"]
+    steps = valued.join(buckets, in_bucket).groupBy(
+        *in_bucket, _step(F.col("__v"), F.col("__low"), F.col("__high")).alias("__step")
+    ).agg(
+        F.sum("__c").alias("__count"), F.min("__v").alias("__from"), F.max("__v").alias("__to"),
+        F.first("__n").alias("__n"), F.first("__ranks").alias("__ranks"),
     )
-    return out.select("__g", "__m", "__p", value.alias("__q"))
+    steps = _holding_ranks(steps, in_bucket, "__step", F.col("__ranks"))
 
+    values = valued.join(steps, in_bucket).where(F.col("__v").between(F.col("__from"), F.col("__to")))
+    values = values.withColumnRenamed("__c", "__count")
+    values = _holding_ranks(values, [*in_bucket, "__step"], "__v", F.col("__ranks"))
 
-def largest_group_rows(df: DataFrame, keys: Sequence[str]) -> int:
-    """Row count of the largest group (one small aggregate; 0 for an empty input)."""
-    sizes = df.groupBy(*keys).count() if keys else df.select(F.count(F.lit(1)).alias("count"))
-    return int(sizes.agg(F.max("count")).first()[0] or 0)
+    # At most two ranks for each probability are left of a group.
+    found = values.select(*group, "__n", "__v", F.explode("__ranks.rank").alias("__rank")).groupBy(*group).agg(
+        F.first("__n").alias("__n"), F.map_from_entries(F.collect_list(F.struct("__rank", "__v"))).alias("__at")
+    )
 
+    def quantile(p: float) -> Column:
+        at = position(p)
+        low, high = F.floor(at).cast("long"), F.ceil(at).cast("long")
+        below, above = F.col("__at")[low], F.col("__at")[high]
+        # Equal neighbours need no interpolation, which would turn infinities into NaN.
+        return F.when(below == above, below).otherwise((high - at) * below + (at - low) * above)
 
-def _bounded_group_values(
-    df: DataFrame, keys: Sequence[str], measures: Mapping[str, Column | str], probs: Sequence[float]
-) -> DataFrame:
-    """One exact ``percentile`` aggregate per measure, for inputs whose groups are all
-    known to hold at most the small-group limit of rows (so every buffer is bounded)."""
-    group = F.struct(*[F.col(k) for k in keys]) if keys else F.struct(F.lit(0).alias("__all"))
-    plits = F.array(*[F.lit(p) for p in probs])
-    aggs = [
-        F.percentile(F.when(~F.isnan(_measure_col(spec).cast("double")), _measure_col(spec).cast("double")), plits).alias(f"__q{i}")
-        for i, spec in enumerate(measures.values())
-    ]
-    wide = df.groupBy(group.alias("__g")).agg(*aggs)
-    rows = [
-        F.struct(F.lit(name).alias("__m"), F.col(f"__q{i}").alias("__qs")) for i, name in enumerate(measures)
-    ]
-    long = wide.select("__g", F.inline(F.array(*rows))).where(F.col("__qs").isNotNull())
-    return long.select("__g", "__m", F.inline(F.arrays_zip(plits.alias("__p"), F.col("__qs").alias("__q"))))
+    rows = [F.struct(F.lit(p).alias("__p"), quantile(p).alias("__q")) for p in probs]
+    return found.select(*group, F.inline(F.array(*rows)))
 
 
 def grouped_quantiles(
-    df: DataFrame,
-    keys: Sequence[str],
-    measures: Mapping[str, Column | str],
-    probs: Sequence[float],
-    small_group_limit: int = SMALL_GROUP_LIMIT,
-    buckets: int = BUCKETS,
-    max_group_rows: int | None = None,
+    df: DataFrame, keys: Sequence[str], measures: Mapping[str, Column | str], probs: Sequence[float]
 ) -> DataFrame:
     """Exact quantiles per group: ``(__g, __m, __p, __q)``.
 
     ``__g`` is the struct of ``keys`` (null keys form groups of their own), ``__m``
-    the measure name, ``__p`` the probability and ``__q`` the quantile. Groups
-    whose measure has no non-null value are absent.
-
-    ``max_group_rows`` is the largest group's row count, if the caller knows it;
-    otherwise it is measured. When no group can exceed ``small_group_limit``
-    distinct values the refinement path is left out of the plan.
+    the measure name, ``__p`` the probability and ``__q`` the quantile. Nulls and NaN
+    are skipped; groups whose measure has no other value are absent.
     """
-    probs = [float(p) for p in probs]
-    if max_group_rows is None:
-        max_group_rows = largest_group_rows(df, keys)
-    if max_group_rows <= small_group_limit:
-        return _bounded_group_values(df, keys, measures, probs)
-    base = value_counts(df, keys, measures)
-    stats = base.groupBy("__g", "__m").agg(
-        F.sum("__c").alias("__n"), F.count(F.lit(1)).alias("__d"), F.min("__v").alias("__lo"), F.max("__v").alias("__hi")
-    )
-    small = stats.where(F.col("__d") <= small_group_limit).select("__g", "__m")
-    small_values = (
-        base.join(small, ["__g", "__m"], "left_semi")
-        .groupBy("__g", "__m")
-        .agg(F.percentile("__v", F.array(*[F.lit(p) for p in probs]), F.col("__c")).alias("__qs"))
-        .select("__g", "__m", F.inline(F.arrays_zip(F.array(*[F.lit(p) for p in probs]).alias("__p"), F.col("__qs").alias("__q"))))
-    )
-    if max_group_rows <= small_group_limit:
-        return small_values
-    large = stats.where(F.col("__d") > small_group_limit)
-    return small_values.unionByName(_large_group_values(base, large, probs, buckets))
-
-
-def quantile_column(measure: str, prob: float) -> str:
-    return f"{measure}@{prob}"
+    return quantiles_of_counts(value_counts(df, keys, measures), probs)
 
 
 def wide_quantiles(
-    df: DataFrame,
-    keys: Sequence[str],
-    outputs: Mapping[str, tuple[Column | str, float]],
-    small_group_limit: int = SMALL_GROUP_LIMIT,
-    buckets: int = BUCKETS,
-    max_group_rows: int | None = None,
+    df: DataFrame, keys: Sequence[str], outputs: Mapping[str, tuple[Column | str, float]]
 ) -> DataFrame:
     """One row per group struct ``__g`` with one column per ``{name: (measure, prob)}``."""
     measures: dict[str, Column | str] = {}
@@ -213,8 +140,7 @@ def wide_quantiles(
         key = spec if isinstance(spec, str) else name
         measures.setdefault(key, spec)
         spec_of[name] = key
-    probs = sorted({p for _s, p in outputs.values()})
-    long = grouped_quantiles(df, keys, measures, probs, small_group_limit, buckets, max_group_rows)
+    long = grouped_quantiles(df, keys, measures, sorted({p for _s, p in outputs.values()}))
     aggs = [
         F.max(F.when((F.col("__m") == spec_of[name]) & (F.col("__p") == float(p)), F.col("__q"))).alias(name)
         for name, (_s, p) in outputs.items()

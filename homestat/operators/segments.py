@@ -2,12 +2,12 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from homestat.operators.quantiles import SMALL_GROUP_LIMIT, largest_group_rows, wide_quantiles
+from homestat.operators.quantiles import quantiles_of_counts, value_counts
 
 # Measures of the full summary, in output order: (name, kind, source column).
 FULL_MEASURES = [
@@ -22,39 +22,42 @@ FULL_MEASURES = [
 ]
 
 
+# Measure that counts a group's rows: 1 where the counted column has a value, else 0.
+COUNTED = "__counted"
+
+
 def segment_summary(
     df: DataFrame,
     keys: Sequence[str],
     measures: Sequence[tuple[str, str, str]] = FULL_MEASURES,
     keep_null_keys: bool = True,
     count_column: str = "ListingKey",
-    small_group_limit: int = SMALL_GROUP_LIMIT,
 ) -> DataFrame:
     """One row per distinct key combination: ``transactions`` then each measure.
 
     ``transactions`` counts non-null ``count_column`` values, repeated rows each
     time. Null keys form a group unless ``keep_null_keys`` is false. Medians are
     exact (see ``grouped_quantiles``); means skip nulls. Largest groups first.
+
+    Counts, means and medians all come from the same value counts, so the rows are
+    read once.
     """
-    rows = df
-    if not keep_null_keys:
-        for k in keys:
-            rows = rows.where(F.col(k).isNotNull())
-    group = F.struct(*[F.col(k) for k in keys])
-    means = [(name, src) for name, kind, src in measures if kind == "mean"]
-    medians = {name: (src, 0.5) for name, kind, src in measures if kind == "median"}
-    simple = [F.count(count_column).alias("transactions"), *[F.avg(src).alias(name) for name, src in means]]
-    largest = largest_group_rows(rows, keys)
-    if largest <= small_group_limit:
-        # Every group is known to be bounded: one exact aggregate does it all.
-        joined = rows.groupBy(group.alias("__g")).agg(
-            *simple, *[F.median(src).alias(name) for name, (src, _p) in medians.items()]
-        )
-    else:
-        counts = rows.groupBy(group.alias("__g")).agg(*simple)
-        wide = wide_quantiles(rows, keys, medians, small_group_limit=small_group_limit, max_group_rows=largest)
-        joined = counts.join(wide, "__g", "left")
-    return joined.select(
+    rows = df if keep_null_keys else df.dropna(subset=list(keys))
+    counted = F.when(F.col(count_column).isNotNull(), 1.0).otherwise(0.0)
+    counts = value_counts(rows, keys, {COUNTED: counted, **{src: src for _n, _k, src in measures}})
+
+    def total(source: str, value: Column) -> Column:
+        return F.sum(F.when(F.col("__m") == source, value))
+
+    value, times = F.col("__v"), F.col("__c")
+    totals = counts.groupBy("__g").agg(
+        total(COUNTED, value * times).cast("long").alias("transactions"),
+        *[(total(src, value * times) / total(src, times)).alias(name) for name, kind, src in measures if kind == "mean"],
+    )
+    medians = quantiles_of_counts(counts, [0.5]).groupBy("__g").agg(
+        *[F.max(F.when(F.col("__m") == src, F.col("__q"))).alias(name) for name, kind, src in measures if kind == "median"]
+    )
+    return totals.join(medians, "__g", "left").select(
         *[F.col("__g")[k].alias(k) for k in keys],
         "transactions",
         *[F.col(name) for name, _k, _s in measures],
@@ -64,8 +67,3 @@ def segment_summary(
 def top_rows(df: DataFrame, order: Sequence, n: int = 10) -> DataFrame:
     """The first ``n`` rows in an explicit order (planned as a top-k, not a full sort)."""
     return df.orderBy(*order).limit(n)
-
-
-def measure_spec(names: Mapping[str, tuple[str, str]]) -> list[tuple[str, str, str]]:
-    """Build a measure list from ``{output: (kind, source)}``."""
-    return [(name, kind, src) for name, (kind, src) in names.items()]

@@ -4,7 +4,6 @@ from __future__ import annotations
 
 import os
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -75,11 +74,6 @@ STRICT_MEASURES = {
 DISTRICT = "UnifiedSchoolDistrict"
 
 
-def _persisted(df: DataFrame) -> DataFrame:
-    # Summaries read the feature rows in two branches (counts and quantiles).
-    return df.persist(StorageLevel.MEMORY_AND_DISK)
-
-
 def build_features(spark: SparkSession, data_dir: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
     """Every enriched sold row with price, ratio and timing metrics and its unified district."""
     return stages.features(spark, data_dir, as_of)
@@ -179,7 +173,7 @@ def _needed(keys, measures) -> list[str]:
 
 def summary_rows(spark: SparkSession, data_dir: str, keys, measures=FULL_MEASURES, as_of: str = DEFAULT_AS_OF) -> DataFrame:
     rows = keep_summary_ready(stages.features(spark, data_dir, as_of, districts=DISTRICT in keys))
-    return _persisted(rows.select(*_needed(keys, measures)))
+    return rows.select(*_needed(keys, measures))
 
 
 def _segment(spark, data_dir, as_of, segment):
@@ -233,7 +227,7 @@ def strict_metric_sample(spark: SparkSession, data_dir: str, as_of: str = DEFAUL
 def _strict(spark, data_dir, as_of, segment, keep_null_keys=True):
     keys, measures = SEGMENT_KEYS[segment], STRICT_MEASURES[segment]
     rows = stages.strict_features(spark, data_dir, as_of, districts=DISTRICT in keys)
-    rows = _persisted(rows.select(*_needed(keys, measures)))
+    rows = rows.select(*_needed(keys, measures))
     return segment_summary(rows, keys, measures, keep_null_keys=keep_null_keys)
 
 

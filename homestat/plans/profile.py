@@ -9,14 +9,13 @@ from __future__ import annotations
 
 import os
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from homestat.functions.parse import is_residential, parse_number, parse_timestamp
 from homestat.operators.quantiles import wide_quantiles
-from homestat.operators.segments import top_rows
+from homestat.operators.segments import segment_summary, top_rows
 from homestat.plans import stages
 from homestat.plans.clean import missing_profile
 from homestat.schema import CORE_FIELDS, FILL_MARKER_COLUMNS, IQR_FIELDS, PROFILED_NUMERIC
@@ -153,14 +152,12 @@ def date_order_violations(spark: SparkSession, data_dir: str, as_of: str = DEFAU
 
 
 def top_counties_by_median_price_of(residential: DataFrame, k: int = 10) -> DataFrame:
-    rows = residential.where(F.col("CountyOrParish").isNotNull()).select(
-        "CountyOrParish", parse_number("ClosePrice").alias("ClosePriceNumeric")
-    ).persist(StorageLevel.MEMORY_AND_DISK)
-    counties = rows.groupBy(F.struct("CountyOrParish").alias("__g")).agg(F.count(F.lit(1)).alias("__rows")).persist()
-    largest = int(counties.agg(F.max("__rows")).first()[0] or 0)
-    med = wide_quantiles(rows, ["CountyOrParish"], {"ClosePriceNumeric": ("ClosePriceNumeric", 0.5)}, max_group_rows=largest)
-    joined = counties.join(med, "__g", "left").select(F.col("__g.CountyOrParish").alias("CountyOrParish"), "ClosePriceNumeric")
-    return top_rows(joined, [F.desc_nulls_last("ClosePriceNumeric"), F.asc("CountyOrParish")], k)
+    priced = residential.select("CountyOrParish", parse_number("ClosePrice").alias("ClosePriceNumeric"))
+    medians = segment_summary(
+        priced, ["CountyOrParish"], [("ClosePriceNumeric", "median", "ClosePriceNumeric")],
+        keep_null_keys=False, count_column="CountyOrParish",
+    ).drop("transactions")
+    return top_rows(medians, [F.desc_nulls_last("ClosePriceNumeric"), F.asc("CountyOrParish")], k)
 
 
 def top_counties_by_median_price(spark: SparkSession, data_dir: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:

@@ -1,3 +1,4 @@
+import math
 import random
 
 import numpy as np
@@ -29,26 +30,36 @@ def _brute(rows, probs):
     return out
 
 
-def test_exact_quantiles_all_paths_match_brute_force(spark):
+def test_exact_quantiles_match_brute_force(spark):
     rows = _rows()
     df = spark.createDataFrame(rows, "k string, x double, y double")
     probs = [0.0, 0.01, 0.25, 0.5, 0.75, 0.99, 1.0]
     want = _brute(rows, probs)
-    for limit, buckets in ((1_000_000, 65_536), (5, 65_536), (5, 3)):
-        got = grouped_quantiles(df, ["k"], {"x": "x", "y": "y"}, probs, small_group_limit=limit, buckets=buckets)
-        got = {(r["__g"]["k"], r["__m"], r["__p"]): r["__q"] for r in got.collect()}
-        assert set(got) == set(want), (limit, buckets)
-        for key, value in want.items():
-            assert abs(got[key] - value) < 1e-9, (limit, buckets, key)
+    got = grouped_quantiles(df, ["k"], {"x": "x", "y": "y"}, probs).collect()
+    got = {(r["__g"]["k"], r["__m"], r["__p"]): r["__q"] for r in got}
+    assert set(got) == set(want)
+    for key, value in want.items():
+        assert abs(got[key] - value) < 1e-9, key
 
 
-def test_refinement_path_does_not_collect_groups(spark):
-    df = spark.createDataFrame(_rows(), "k string, x double, y double")
-    plan = grouped_quantiles(df, ["k"], {"x": "x"}, [0.5], small_group_limit=5, max_group_rows=10_000)
-    text = plan._jdf.queryExecution().optimizedPlan().toString()
-    assert "percentile" in text.lower()
-    # The hot group's values only reach one task after being cut to one bucket.
-    assert "collect_list" in text
+def test_extreme_values_leave_the_other_ranks_exact(spark):
+    rng = random.Random(5)
+    values = [rng.gauss(0, 1) for _ in range(3000)] + [1 + i * 2.0**-52 for i in range(500)]
+    values += [float("inf"), float("-inf"), 1e300, -1e300, 5e-324, 0.0, -0.0]
+    probs = [0.0, 0.1, 0.5, 0.8, 0.81, 0.999, 1.0]
+    df = spark.createDataFrame([(v,) for v in values], "v double")
+    got = {r["__p"]: r["__q"] for r in grouped_quantiles(df, [], {"v": "v"}, probs).collect()}
+    ordered = sorted(values)
+    for p in probs:
+        at = (len(ordered) - 1) * p
+        low, high = ordered[math.floor(at)], ordered[math.ceil(at)]
+        want = low if low == high else (math.ceil(at) - at) * low + (at - math.floor(at)) * high
+        assert got[p] == want, p
+
+
+def test_an_empty_input_has_no_quantiles(spark):
+    df = spark.createDataFrame([], "k string, v double")
+    assert grouped_quantiles(df, ["k"], {"v": "v"}, [0.5]).collect() == []
 
 
 def test_iqr_golden(spark):
@@ -60,18 +71,15 @@ def test_iqr_golden(spark):
 def test_segment_summary_null_key_and_counts(spark):
     rows = [(None, "1", 10.0), (None, "1", 20.0), (None, None, 30.0), ("A", "2", 5.0)]
     df = spark.createDataFrame(rows, "CountyOrParish string, ListingKey string, ClosePrice double")
-    for limit in (1_000_000, 1):
-        out = segment_summary(
-            df, ["CountyOrParish"], [("median_close_price", "median", "ClosePrice"), ("average_close_price", "mean", "ClosePrice")],
-            small_group_limit=limit,
-        ).collect()
-        assert [(r.CountyOrParish, r.transactions, r.median_close_price, r.average_close_price) for r in out] == [
-            (None, 2, 20.0, 20.0),
-            ("A", 1, 5.0, 5.0),
-        ]
+    measures = [("median_close_price", "median", "ClosePrice"), ("average_close_price", "mean", "ClosePrice")]
+    out = segment_summary(df, ["CountyOrParish"], measures).collect()
+    assert [(r.CountyOrParish, r.transactions, r.median_close_price, r.average_close_price) for r in out] == [
+        (None, 2, 20.0, 20.0),
+        ("A", 1, 5.0, 5.0),
+    ]
 
 
 def test_nan_is_missing(spark):
     df = spark.createDataFrame([(1.0,), (float("nan"),), (3.0,)], "v double")
     assert grouped_quantiles(df, [], {"v": "v"}, [0.5]).first()["__q"] == 2.0
-    assert grouped_quantiles(df, [], {"v": F.col("v")}, [0.5], small_group_limit=1).first()["__q"] == 2.0
+    assert grouped_quantiles(df, [], {"v": F.col("v") * 2}, [0.5]).first()["__q"] == 4.0
