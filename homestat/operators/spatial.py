@@ -7,16 +7,15 @@ DataFrame functions:
   into horizontal bands (an edge is listed in every band its y-range touches,
   widened by a hair so rounding at band borders cannot lose it).
 * Per band, the candidate parts are gathered into one array sorted by layer
-  position. This band table is derived from the polygon layer only; its size is
-  checked before it is broadcast, and a shuffle join on the band is used beyond
-  the limit.
+  position. This band table is derived from the polygon layer only; its size in
+  bytes is checked before it is broadcast. Beyond the limit, bands are cut into cells
+  and joined by shuffle, so that a densely built band is spread over many tasks.
 * Each point looks up its band and keeps the candidates that contain it: inside
   the part's box, on none of its edges, and crossed an odd number of times by a
   horizontal ray (half-open rule, so vertices are counted once). Parity over all
   rings of a part handles holes; a multipolygon contains a point if any part does.
 
-The fact side is never shuffled for the join and no row id is needed: the first
-containing candidate is the lowest layer position.
+No row id is needed: the first containing candidate is the lowest layer position.
 """
 
 from __future__ import annotations
@@ -28,8 +27,11 @@ from homestat.functions.arith import web_mercator_x, web_mercator_y
 
 # Band heights per layer coordinate system (metres for Web Mercator, degrees for WGS84).
 DEFAULT_BAND_HEIGHT = {"EPSG:3857": 500.0, "EPSG:4326": 0.005}
-# Band rows above which the band table is joined by shuffle instead of broadcast.
-BROADCAST_BAND_LIMIT = 200_000
+# Bytes of edges above which the band table is joined by shuffle instead of broadcast.
+BROADCAST_BYTES = 256 * 2**20
+EDGE_BYTES = 4 * 8
+# Width of a shuffle cell in band heights.
+CELL_BANDS = 20
 
 
 def project_points(df: DataFrame, crs: str, lon: str = "Longitude", lat: str = "Latitude") -> DataFrame:
@@ -114,19 +116,34 @@ def _contains(c: Column, px: Column, py: Column) -> Column:
     return in_box & ~F.exists(c["edges"], on_edge) & odd
 
 
+def edge_bytes(bands: DataFrame) -> int:
+    """Size of a band table's edges, which make up nearly all of it."""
+    edges = F.aggregate("candidates", F.lit(0).cast("long"), lambda total, c: total + F.size(c["edges"]))
+    return (bands.agg(F.sum(edges)).first()[0] or 0) * EDGE_BYTES
+
+
+def _cut_into_cells(bands: DataFrame, width: Column) -> DataFrame:
+    """``(band, cell, candidates)``: each part is listed in every cell its box touches."""
+    parts = bands.select("band", F.explode("candidates").alias("c"))
+    first, last = F.floor(F.col("c.xmin") / width), F.floor(F.col("c.xmax") / width)
+    celled = parts.select("band", F.explode(F.sequence(first, last)).alias("cell"), "c")
+    return celled.groupBy("band", "cell").agg(F.sort_array(F.collect_list("c")).alias("candidates"))
+
+
 def containing_districts(
-    points: DataFrame, districts: DataFrame, band_height: float, broadcast_limit: int = BROADCAST_BAND_LIMIT
+    points: DataFrame, districts: DataFrame, band_height: float, broadcast_bytes: int = BROADCAST_BYTES
 ) -> DataFrame:
     """Add ``districts``: the containing districts as ``array<struct<feature_pos, DistrictName>>``,
     lowest layer position first; null when ``x``/``y`` are null or no band holds the point."""
-    # Kept for the size check and the join; Spark's cache also serves later queries
-    # that build the same band table from the same layer.
-    bands = band_table(districts, band_height).persist()
-    n_bands = bands.count()
-    bands = F.broadcast(bands) if n_bands <= broadcast_limit else bands
-    keyed = points.withColumn("__band", F.floor(F.col("y") / F.lit(float(band_height))).cast("long"))
-    joined = keyed.join(bands, keyed["__band"] == bands["band"], "left")
+    height, width = F.lit(float(band_height)), F.lit(float(band_height) * CELL_BANDS)
+    bands = band_table(districts, band_height)
+    keyed = points.withColumn("__band", F.floor(F.col("y") / height))
+    if edge_bytes(bands) <= broadcast_bytes:
+        joined = keyed.join(F.broadcast(bands), F.col("__band") == F.col("band"), "left")
+    else:
+        same_cell = (F.col("__band") == F.col("band")) & (F.floor(F.col("x") / width) == F.col("cell"))
+        joined = keyed.join(_cut_into_cells(bands, width), same_cell, "left")
     px, py = F.col("x"), F.col("y")
     hits = F.filter(F.col("candidates"), lambda c: _contains(c, px, py))
     found = F.array_distinct(F.transform(hits, lambda c: F.struct(c["feature_pos"].alias("feature_pos"), c["DistrictName"].alias("DistrictName"))))
-    return joined.select(*[F.col(c) for c in keyed.columns if c != "__band"], found.alias("districts"))
+    return joined.select(*points.columns, found.alias("districts"))

@@ -10,7 +10,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from homestat.functions.parse import month_key
 from homestat.operators.metrics import metric_ready_filter, sale_metrics
 from homestat.operators.prepare import coerce_dates, coerce_numeric, residential_filter
 from homestat.operators.rates import attach_monthly_rate, monthly_rate_mean
@@ -54,10 +53,14 @@ def monthly_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     return monthly_rate_mean(rate_series_scan(read_table(spark, data_dir, "rate_observations")))
 
 
-def enriched_sold(spark: SparkSession, data_dir: str, as_of=None) -> DataFrame:
-    """Residential sold rows of the enrich window with the close month's average rate."""
-    rows = coerce_dates(residential_sold(spark, data_dir, as_of, "enrich"), ["CloseDate"])
-    return attach_monthly_rate(rows, monthly_rates(spark, data_dir), "CloseDate")
+def enriched_sold(spark: SparkSession, data_dir: str, as_of=None, with_source: bool = False) -> DataFrame:
+    """Residential sold rows of the enrich window with the close month's average rate.
+
+    ``with_source`` keeps the name of each row's file, first.
+    """
+    rows = residential_filter(sold_scan(spark, data_dir, as_of, "enrich"))
+    rows = rows.select(*["source_file"] * with_source, *SOLD_OUTPUT_COLUMNS)
+    return attach_monthly_rate(coerce_dates(rows, ["CloseDate"]), monthly_rates(spark, data_dir), "CloseDate")
 
 
 def enriched_listings(spark: SparkSession, data_dir: str, as_of=None) -> DataFrame:
@@ -114,7 +117,3 @@ def strict_features(spark: SparkSession, data_dir: str, as_of=None, districts: b
     rows = metric_ready_filter(typed_features_input(spark, data_dir, as_of))
     rows = sale_metrics(rows, missing_month="NaT")
     return assign_district(rows, districts_layer(spark, data_dir)) if districts else rows
-
-
-def close_month(col: str = "CloseDate"):
-    return month_key(col)

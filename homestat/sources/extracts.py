@@ -24,14 +24,16 @@ from homestat.schema import MISSING_TOKENS
 def null_missing_tokens(df: DataFrame, keep: Iterable[str] = ("source_file",)) -> DataFrame:
     """Turn exact missing-value tokens into nulls in every string column but ``keep``."""
     keep = set(keep)
-    cols = []
-    for field in df.schema.fields:
-        c = F.col(field.name)
-        if field.name not in keep and isinstance(field.dataType, T.StringType):
-            # A hash-set membership test (InSet), evaluated once per value.
-            c = F.when(~c.isin(MISSING_TOKENS), c).alias(field.name)
-        cols.append(c)
-    return df.select(*cols)
+    # One SQL text per column: building the list from Column objects takes longer than small scans.
+    tokens = ", ".join(f"'{token}'" for token in MISSING_TOKENS)
+    return df.selectExpr(
+        *[
+            f"CASE WHEN `{field.name}` NOT IN ({tokens}) THEN `{field.name}` END AS `{field.name}`"
+            if field.name not in keep and isinstance(field.dataType, T.StringType)
+            else f"`{field.name}`"
+            for field in df.schema.fields
+        ]
+    )
 
 
 def scan_records(records: DataFrame, file_names: Sequence[str], columns: Sequence[str] | None = None) -> DataFrame:

@@ -2,7 +2,9 @@ import json
 
 from pyspark.sql import functions as F
 
+from homestat.operators.spatial import containing_districts
 from homestat.plans.stages import assign_district, with_districts
+from homestat.sources.districts import unified_districts
 
 
 def box(x0, y0, x1, y1):
@@ -52,6 +54,15 @@ def test_two_containing_districts_give_two_matches(spark):
     assert [r[0] for r in got] == ["Ring", "Overlap"]
 
 
+def test_a_layer_too_large_to_broadcast_gives_the_same_districts(spark):
+    pts = spark.createDataFrame([(i, lon, lat) for i, (lon, lat, _d) in enumerate(POINTS[:-1])], "id long, x double, y double")
+    for height in (0.05, 3.0):
+        out = containing_districts(pts, unified_districts(_layer(spark)), height, broadcast_bytes=0)
+        assert "strategy=broadcast" not in out._jdf.queryExecution().optimizedPlan().toString()
+        got = {r.id: r.districts[0].DistrictName if r.districts else None for r in out.collect()}
+        assert got == {i: d for i, (_x, _y, d) in enumerate(POINTS[:-1])}, height
+
+
 def test_plan_broadcasts_bands_without_nested_loop(spark):
     pts = spark.createDataFrame([(1, -121.5, 37.0)], "id long, Longitude double, Latitude double")
     plan = assign_district(pts, _layer(spark), 0.5)._jdf.queryExecution().executedPlan().toString()
