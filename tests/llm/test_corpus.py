@@ -108,6 +108,18 @@ def test_repeated_passage_goes_and_the_rest_stays(spark, docs):
     assert line_dedup.drop_repeated_passages(docs.limit(0)).count() == 0
 
 
+def test_short_repeated_line_goes_only_with_equal_text_around_it(spark):
+    line = prose(20, 13).replace(".", "") + "."
+    around = [prose(seed, 14).replace(".", "") for seed in (21, 22)]
+    passage = f"{around[0]}. {line} {around[1]}"  # only `line` is a chunk of its own in both texts
+    texts = [f"{prose(23, 40)} so {passage} and {prose(24, 40)}", f"{prose(25, 40)} but {passage} or {prose(26, 40)}"]
+    texts += [f"{prose(seed, 40)} {line} {prose(seed + 1, 40)}" for seed in (27, 29)]
+    table = spark.createDataFrame([*enumerate(texts), (1, texts[1])], "doc_id long, text string")
+    got = [(r.doc_id, r.text) for r in line_dedup.drop_repeated_passages(table).orderBy("doc_id").collect()]
+    cut = texts[1].replace(f" {passage}", "")
+    assert got == [(0, texts[0]), (1, cut), (1, cut), (2, texts[2]), (3, texts[3])]
+
+
 def test_toxicity_on_held_out_texts(spark):
     # The insult words are made up for the test.
     texts = [prose(i, 80) + (" blarg snozz" if i % 3 == 0 else "") for i in range(240)]
