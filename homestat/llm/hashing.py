@@ -42,15 +42,20 @@ def _power(n: int, up: bool) -> np.ndarray:
     return _POWERS[up]
 
 
-def byte_sums(data: np.ndarray) -> np.ndarray:
-    """Sums of the polynomial up to each byte, from which span_hashes takes any span."""
-    sums = np.zeros(len(data) + 1, np.uint64)
-    np.cumsum(_BYTE[data] * _power(len(data), True)[: len(data)], out=sums[1:])
+def prefix_sums(values: np.ndarray) -> np.ndarray:
+    """Sums of the polynomial up to each value, from which span_hashes takes any span."""
+    sums = np.zeros(len(values) + 1, np.uint64)
+    np.cumsum(values * _power(len(values), True)[: len(values)], out=sums[1:])
     return sums
 
 
+def byte_sums(data: np.ndarray) -> np.ndarray:
+    """prefix_sums of the bytes of a text."""
+    return prefix_sums(_BYTE[data])
+
+
 def span_hashes(sums: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
-    """A 64-bit hash of each span [start, end) of the bytes; equal bytes, equal hash."""
+    """A 64-bit hash of each span [start, end) of what was summed; equal values, equal hash."""
     return mix((sums[ends] - sums[starts]) * _power(len(sums), False)[starts])
 
 

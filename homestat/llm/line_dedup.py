@@ -1,73 +1,73 @@
-"""Removing passages that repeat across documents, by content-defined chunks of lines.
-
-A line is a stretch of text up to a line break or the end of a sentence, so a passage pasted into
-a paragraph has lines of its own. A rolling hash over line hashes chooses where chunks end.
-That depends on the lines next to the boundary alone, so a passage is cut alike wherever it
-stands. Chunk hashes that occur more than once name the candidates; where enough neighbouring
-chunks of a document are candidates, their text is compared with the first occurrence byte by
-byte, and so is the text around them, for a passage may begin or end within a line. What is equal
-goes, and the first occurrence stays.
+"""Removing passages that repeat across documents, found by content-defined runs of words.
+
+Of the hashes of all runs of neighbouring words, the lowest in each stretch is chosen. That depends on
+the words of the stretch alone, so a passage has the same chosen runs wherever it stands, with or
+without line breaks and punctuation. A chosen run that occurs more than once is compared with its
+first occurrence. Runs that overlap make one passage, which is confirmed on the text itself and grows
+word by word until the texts differ. What is equal goes, and the first occurrence stays. White space
+only separates words: a passage that is broken into other lines is still the same.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from hashlib import blake2b
 
 import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from homestat.llm.hashing import byte_sums, mix, span_hashes
+from homestat.llm.hashing import byte_sums, prefix_sums, span_hashes, word_spans
 from homestat.llm.storage import stored
 
-#: A line of so many bytes is a chunk of its own; shorter ones are grouped.
-LONG_LINE = 60
-#: Characters before and after a run of repeated chunks that are compared as well.
-AROUND = 500
 #: Bits of the filter that tells which rows cannot have repeated passages.
 FILTER_BITS = 1 << 26
 
-_STOP = np.zeros(256, bool)
-_STOP[list(b".!?")] = True
 
+def _words(data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Starts and ends of the words in UTF-8 bytes; kana and Chinese characters are words of their own."""
+    starts, ends = word_spans(data)
+    alone = np.flatnonzero((data >= 0xE3) & (data <= 0xE9))
+    if len(alone):
+        cuts = np.union1d(alone, alone + 3)
+        starts, ends = np.setdiff1d(np.union1d(starts, cuts), ends), np.setdiff1d(np.union1d(ends, cuts), starts)
+    return starts, ends
 
-def _chunk_spans(text: str) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Hash, start and end (in characters) of each chunk of the text."""
+
+def _lowest(values: np.ndarray, width: int) -> np.ndarray:
+    """The lowest of each `width` neighbouring values."""
+    reach = 1
+    while 2 * reach <= width:
+        values, reach = np.minimum(values[:-reach], values[reach:]), 2 * reach
+    rest = width - reach
+    return np.minimum(values[: len(values) - rest], values[rest:])
+
+
+def _chosen_runs(text: str, size: int, min_words: int) -> tuple[np.ndarray, np.ndarray]:
+    """Hash and first word's number of chosen runs of `size` words; any `min_words` words hold one."""
     data = np.frombuffer(text.encode("utf-8", "replace"), np.uint8)
-    gap = data == 10
-    gap[1:] |= (data[1:] == 32) & _STOP[data[:-1]]
-    gaps = np.flatnonzero(gap)
-    starts, ends = np.append(0, gaps + 1), np.append(gaps, len(data))
-    filled = starts < ends
-    starts, ends = starts[filled], ends[filled]
-    if not len(starts):
-        return (np.zeros(0, np.int64),) * 3
-    sums = byte_sums(data)
-    lines = span_hashes(sums, starts, ends)
-    rolled = mix(lines[:-1] * np.uint64(3) + lines[1:])
-    long = ends - starts >= LONG_LINE
-    # A chunk may end after any line but the last: one place in four is passed over.
-    last = np.flatnonzero(np.append((rolled % np.uint64(4) > 0) | long[:-1] | long[1:], True))
-    first = np.append(0, last[:-1] + 1)
-    at, up_to = starts[first], ends[last]
-    chunks = span_hashes(sums, at, up_to).view(np.int64)
-    if not text.isascii():
-        characters = np.append(0, np.cumsum((data & 0xC0) != 0x80, dtype=np.int32))
-        at, up_to = characters[at], characters[up_to]
-    return chunks, at, up_to
-
-
-def _chunks(rows: DataFrame) -> DataFrame:
-    """id, row and the chunks of each text as arrays, so a text stays one row until it must not."""
+    starts, ends = _words(data)
+    if len(starts) < min_words:
+        return np.zeros(0, np.int64), np.zeros(0, np.int32)
+    at = np.arange(len(starts) - size + 1)
+    runs = span_hashes(prefix_sums(span_hashes(byte_sums(data), starts, ends)), at, at + size)
+    width = min_words - size + 1
+    lowest = np.pad(~_lowest(runs, width), width - 1, constant_values=~np.uint64(0))
+    chosen = np.flatnonzero(runs == ~_lowest(lowest, width))
+    return runs[chosen].view(np.int64), chosen.astype(np.int32)
 
-    def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+
+def _runs(rows: DataFrame, size: int, min_words: int) -> DataFrame:
+    """id, row and the chosen runs of each text as arrays, so a text stays one row until it must not."""
+
+    def choose(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            found = [_chunk_spans("" if pd.isna(text) else text) for text in batch["text"]]
-            spans = pd.DataFrame(found, columns=["chunk", "start", "end"], index=batch.index)
-            yield pd.concat([batch[["id", "row"]], spans], axis=1)
+            found = [_chosen_runs("" if pd.isna(text) else text, size, min_words) for text in batch["text"]]
+            runs = pd.DataFrame(found, columns=["hash", "at"], index=batch.index)
+            yield pd.concat([batch[["id", "row"]], runs], axis=1)
 
-    return rows.mapInPandas(cut, "id long, row long, chunk array<long>, start array<int>, end array<int>")
+    return rows.mapInPandas(choose, "id long, row long, hash array<long>, at array<int>")
 
 
 def _may_be_among(keys: DataFrame, key: Column) -> Column:
@@ -90,102 +90,119 @@ def _may_be_among(keys: DataFrame, key: Column) -> Column:
     return F.pandas_udf(test, "boolean")(F.pmod(key, F.lit(FILTER_BITS)))
 
 
-def _shared_end(texts: pd.Series, others: pd.Series) -> pd.DataFrame:
-    """Length of the longest common ending that begins at a word, and its number of words."""
-    out = []
-    for one, two in zip(texts, others, strict=True):
-        low, high = 0, 0 if one is None or two is None else min(len(one), len(two))
-        while low < high:
-            middle = (low + high + 1) // 2
-            low, high = (middle, high) if one[-middle:] == two[-middle:] else (low, middle - 1)
-        shared = one[len(one) - low :] if low else ""
-        if 0 < low < len(one) and not one[-low - 1].isspace():
-            shared = shared[len(shared.split(None, 1)[0]) :] if shared[0].strip() else shared
-        shared = shared.lstrip()
-        out.append((len(shared), len(shared.split())))
-    return pd.DataFrame(out, columns=["chars", "words"])
-
-
-def _passages(rows: DataFrame, wanted: DataFrame) -> DataFrame:
-    """`wanted`, spans of texts, with each span's passage and the text before and (reversed) after it."""
+def _passages(rows: DataFrame, wanted: DataFrame, around: int) -> DataFrame:
+    """`wanted`, spans of words, with what is needed to compare them and to let them grow.
+
+    `digest` is that of the span's text without white space. `before` and `after` are up to `around`
+    words next to the span, nearest first. `starts` and `ends` are the places, in characters, where
+    the span begins and ends if it takes in none, one, two of them and so on.
+    """
     fields = wanted.columns[2:]
     spans = wanted.groupBy("id", "row").agg(F.collect_list(F.struct(*fields)).alias("spans"))
     joined = rows.join(spans, ["id", "row"])
 
+    def look(text: str, low: np.ndarray, high: np.ndarray) -> Iterator[tuple]:
+        data = np.frombuffer(text.encode("utf-8", "replace"), np.uint8)
+        starts, ends = _words(data)
+        if not text.isascii():
+            characters = np.append(0, np.cumsum((data & 0xC0) != 0x80))
+            # The start of a character is the number of characters that begin before it.
+            starts, ends = characters[starts], characters[ends]
+        for a, b in zip(low, high, strict=True):
+            begins, stops = starts[max(a - around, 0) : a + 1][::-1].tolist(), ends[b - 1 : b + around].tolist()
+            before = [text[i:j] for i, j in zip(begins[1:], ends[max(a - around, 0) : a][::-1].tolist(), strict=True)]
+            after = [text[i:j] for i, j in zip(starts[b : b + around].tolist(), stops[1:], strict=True)]
+            passage = "".join(text[begins[0] : stops[0]].split()).encode("utf-8", "replace")
+            yield blake2b(passage, digest_size=16).digest(), before, after, begins, stops
+
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             for at in range(0, len(batch), 200):
                 part = batch.iloc[at : at + 200]
-                own = np.repeat(np.arange(len(part)), part["start"].map(len))
+                own = np.repeat(np.arange(len(part)), part["low"].map(len))
                 out = pd.DataFrame({name: np.concatenate(part[name].to_list()) for name in fields})
-                texts = part["text"].to_list()
-                places = list(zip(own, out["start"].to_list(), out["end"].to_list(), strict=True))
-                out["passage"] = [texts[k][a:b] for k, a, b in places]
-                out["before"] = [texts[k][max(a - AROUND, 0) : a] for k, a, _ in places]
-                out["after"] = [texts[k][b : b + AROUND][::-1] for k, _, b in places]
+                found = [x for row in zip(part["text"], part["low"], part["high"], strict=True) for x in look(*row)]
+                found = pd.DataFrame(found, columns=["digest", "before", "after", "starts", "ends"])
+                out = pd.concat([out, found], axis=1)
                 yield out.assign(id=part["id"].to_numpy()[own], row=part["row"].to_numpy()[own])
 
     types = dict(wanted.dtypes)
     schema = ", ".join(f"{name} {types[name]}" for name in [*fields, "id", "row"])
     arrays = joined.select("id", "row", "text", *(F.col(f"spans.{name}").alias(name) for name in fields))
-    return arrays.mapInPandas(cut, f"{schema}, passage string, before string, after string")
+    words = "digest binary, before array<string>, after array<string>, starts array<int>, ends array<int>"
+    return arrays.mapInPandas(cut, f"{schema}, {words}")
+
+
+def _equal_words(one: str, two: str) -> Column:
+    """How many words two arrays have in common before the first difference."""
+    differs = F.array_position(F.zip_with(one, two, lambda a, b: a.eqNullSafe(b)), F.lit(False))
+    return F.when(differs > 0, differs - 1).otherwise(F.size(one)).cast("int")
 
 
 def repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", min_words: int = 30) -> DataFrame:
     """id, row and spans of every text that repeats passages of earlier ones.
 
     `row` is the hash of id and text, and `spans` an array of (start, end) in characters, in
-    order. A span is a run of neighbouring repeated chunks, with the equal text around it, of at
-    least `min_words` words. Each of its chunks is equal to an occurrence in a row with a smaller
-    id, or earlier in the same text. Rows that repeat both id and text count as one.
+    order. A span has at least `min_words` words (two or more), each in a run of over half as many words that
+    occurs in a row with a smaller id, or earlier in the same text. Rows that repeat both id and text
+    count as one.
     """
+    size = min_words // 2 + 1
     row = F.xxhash64(id_col, text_col).alias("row")
     rows = docs.select(F.coalesce(F.col(id_col).cast("long"), F.lit(-1)).alias("id"), row, F.col(text_col).alias("text"))
-    chunks = stored(_chunks(rows))
-    repeated = chunks.select(F.explode("chunk").alias("chunk")).groupBy("chunk").count().where("count > 1").select("chunk")
-    places = chunks.select("id", "row", F.posexplode(F.arrays_zip("chunk", "start", "end")).alias("number", "at"))
-    places = places.select("at.chunk", "id", "row", "number", "at.start", "at.end").join(repeated, "chunk").distinct()
-    place = F.struct("id", "row", "start", "end")
-    firsts = places.groupBy("chunk").agg(F.min(place).alias("first"))
-    later = places.join(firsts, "chunk").where(place != F.col("first"))
-
-    # Neighbouring chunks that repeat neighbouring chunks of one text are compared as one passage.
-    later = later.withColumn("shift", F.col("start") - F.col("first.start"))
-    in_text = Window.partitionBy("id", "row").orderBy("number")
-    in_copy = Window.partitionBy("id", "row", "first.id", "first.row", "shift").orderBy("number")
-    copies = (
-        later.withColumn("run", F.col("number") - F.row_number().over(in_text) + 1)
-        .withColumn("part", F.col("number") - F.row_number().over(in_copy))
-        .groupBy("id", "row", "run", F.col("first.id").alias("from_id"), F.col("first.row").alias("from_row"), "shift", "part")
-        .agg(F.min("start").alias("start"), F.max("end").alias("end"))
+    runs = stored(_runs(rows, size, min_words))
+    repeated = runs.select(F.explode("hash").alias("hash")).groupBy("hash").count().where("count > 1").select("hash")
+    places = runs.select("id", "row", F.explode(F.arrays_zip("hash", "at")).alias("run")).select("run.hash", "id", "row", "run.at")
+    places = places.where(_may_be_among(repeated, F.col("hash")))
+    firsts = places.groupBy("hash").agg(F.min(F.struct("id", "row", "at")).alias("first"))
+    # Within a text, a run that overlaps its first occurrence is no copy of it.
+    elsewhere = (F.col("id") != F.col("first.id")) | (F.col("row") != F.col("first.row"))
+    later = places.join(firsts, "hash").where(elsewhere | (F.col("at") - F.col("first.at") >= size))
+
+    # Overlapping runs that repeat overlapping runs of one text are one passage.
+    later = later.select(
+        "id", "row", "at", F.col("first.id").alias("from_id"), F.col("first.row").alias("from_row"),
+        (F.col("at") - F.col("first.at")).alias("shift"),
     )
-    run = Window.partitionBy("id", "row", "run")
+    copy = ["id", "row", "from_id", "from_row", "shift"]
+    in_copy = Window.partitionBy("id", "row").orderBy("from_id", "from_row", "shift", "at")
+    same = F.lit(True)
+    for name in copy[2:]:
+        same &= F.col(name) == F.lag(name).over(in_copy)
+    begins = ~F.coalesce(same & (F.col("at") - F.lag("at").over(in_copy) <= size), F.lit(False))
     copies = stored(
-        copies.withColumn("size", F.max("end").over(run) - F.min("start").over(run))
-        .where(F.col("size") >= LONG_LINE)
-        .withColumns({"from_start": F.col("start") - F.col("shift"), "from_end": F.col("end") - F.col("shift")})
-        .drop("shift", "part", "size")
+        later.withColumn("begins", begins.cast("int"))
+        .withColumn("part", F.sum("begins").over(in_copy.rowsBetween(Window.unboundedPreceding, 0)))
+        .groupBy(*copy, "part")
+        .agg(F.min("at").alias("low"), (F.max("at") + size).alias("high"))
+        .select(
+            "id", "row", "low", "high", "from_id", "from_row",
+            (F.col("low") - F.col("shift")).alias("from_low"), (F.col("high") - F.col("shift")).alias("from_high"),
+        )
     )
-    source = ["from_id", "from_row", "from_start", "from_end"]
+    source = ["from_id", "from_row", "from_low", "from_high"]
     originals = copies.select(*source).distinct()
-    wanted = copies.select("id", "row", "start", "end", "run", *source).union(
-        originals.select(*source, F.lit(-1), *source)
+    wanted = copies.withColumn("copy", F.lit(1)).union(originals.select(*source, *source, F.lit(0)))
+    # Where more words than this are equal, they hold another chosen run.
+    around = min_words - size + 1
+    texts = _passages(rows.where(_may_be_among(wanted.select("row"), F.col("row"))), wanted, around)
+    first = texts.where("copy = 0").dropDuplicates(source)
+    first = first.select(*source, *(F.col(c).alias(f"first_{c}") for c in ("digest", "before", "after")))
+    equal = texts.where("copy = 1").join(first, source).where("digest = first_digest")
+    equal = equal.withColumns({"head": _equal_words("before", "first_before"), "tail": _equal_words("after", "first_after")})
+    grown = equal.select(
+        "id", "row", (F.col("low") - F.col("head")).alias("low"), (F.col("high") + F.col("tail")).alias("high"),
+        F.element_at("starts", F.col("head") + 1).alias("start"), F.element_at("ends", F.col("tail") + 1).alias("end"),
     )
-    texts = _passages(rows.where(_may_be_among(wanted.select("row"), F.col("row"))), wanted)
-    first = texts.where("run < 0").select(*source, *(F.col(c).alias(f"first_{c}") for c in ("passage", "before", "after")))
-    equal = texts.where("run >= 0").join(first, source).where("passage = first_passage")
-    shared_end = F.pandas_udf(_shared_end, "chars int, words int")
-    head, tail = shared_end("before", "first_before"), shared_end("after", "first_after")
+
+    # Passages that touch or overlap go as one.
+    in_text = Window.partitionBy("id", "row").orderBy("low", "high")
+    apart = F.col("low") > F.max("high").over(in_text.rowsBetween(Window.unboundedPreceding, -1))
     spans = (
-        equal.withColumns({"head": head, "tail": tail, "words": F.regexp_count("passage", F.lit(r"\S+"))})
-        .withColumn("words", F.col("words") + F.col("head.words") + F.col("tail.words"))
-        .groupBy("id", "row", "run", F.col("start").alias("at"))
-        .agg(
-            F.min(F.col("start") - F.col("head.chars")).alias("start"), F.max(F.col("end") + F.col("tail.chars")).alias("end"),
-            F.max("words").alias("words"),  # repeated rows give a passage more than once
-        )
-        .groupBy("id", "row", "run")
-        .agg(F.min("start").alias("start"), F.max("end").alias("end"), F.sum("words").alias("words"))
+        grown.withColumn("apart", F.coalesce(apart, F.lit(True)).cast("int"))
+        .withColumn("span", F.sum("apart").over(in_text.rowsBetween(Window.unboundedPreceding, 0)))
+        .groupBy("id", "row", "span")
+        .agg(F.min("start").alias("start"), F.max("end").alias("end"), (F.max("high") - F.min("low")).alias("words"))
         .where(F.col("words") >= min_words)
     )
     return spans.groupBy("id", "row").agg(F.sort_array(F.collect_list(F.struct("start", "end"))).alias("spans"))

@@ -120,6 +120,17 @@ def test_short_repeated_line_goes_only_with_equal_text_around_it(spark):
     assert got == [(0, texts[0]), (1, cut), (1, cut), (2, texts[2]), (3, texts[3])]
 
 
+def test_repeated_passage_without_line_ends_goes_whole(spark):
+    passage = prose(40, 400).replace(".", "")
+    short = prose(41, 30).replace(".", "")
+    texts = [f"{prose(k, 60)} x{k} {passage} y{k} {short} z{k} {prose(k + 5, 60)}".replace(".", "") for k in (42, 43)]
+    signs = "".join(map(chr, range(0x4E00, 0x4E00 + 90)))  # made-up text without spaces
+    texts += [f"あ{signs}い", f"う{signs}え"]
+    table = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    got = [r.text for r in line_dedup.drop_repeated_passages(table).orderBy("doc_id").collect()]
+    assert got == [texts[0], texts[1].replace(f" {passage}", "").replace(f" {short}", ""), texts[2], "うえ"]
+
+
 def test_toxicity_on_held_out_texts(spark):
     # The insult words are made up for the test.
     texts = [prose(i, 80) + (" blarg snozz" if i % 3 == 0 else "") for i in range(240)]
