@@ -108,6 +108,15 @@ def test_repeated_passage_goes_and_the_rest_stays(spark, docs):
     assert line_dedup.drop_repeated_passages(docs.limit(0)).count() == 0
 
 
+def test_repeated_passage_broken_into_other_lines_goes_whole(spark):
+    passage = prose(50, 160)
+    other = passage[:400] + passage[400:].replace(". ", ".\n", 1)
+    texts = [f"{prose(51, 40)} {passage} {prose(52, 40)}", f"{prose(53, 40)} {other} {prose(54, 40)}"]
+    table = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    got = [r.text for r in line_dedup.drop_repeated_passages(table).orderBy("doc_id").collect()]
+    assert got == [texts[0], texts[1].replace(f" {other}", "")]
+
+
 def test_short_repeated_line_goes_only_with_equal_text_around_it(spark):
     line = prose(20, 13).replace(".", "") + "."
     around = [prose(seed, 14).replace(".", "") for seed in (21, 22)]
