@@ -4,7 +4,8 @@ The standard library's parser streams a page's events into lines: the text of on
 number of tags in it. The ratio of text to tags is smoothed over neighbouring lines, and lines
 above the threshold are taken for content. They tell which element holds the article. Of that
 element everything is kept, short lines as well, but for parts that name themselves as something
-else: menus, notices, adverts, forms, comments and the like.
+else: menus, notices, adverts, forms, comments and the like. A name does not count where the element
+holds the article itself, as a layout wrapper named after its sidebar does.
 """
 
 from __future__ import annotations
@@ -42,6 +43,8 @@ class _Lines(HTMLParser):
         self.parts: list[str] = []
         self.tags, self.elements = 1, 0
         self.names = {0: ""}
+        self.aside: set[int] = set()  # blocks whose class, id or role has a word of SKIPPED_NAMES
+        self.articles: list[tuple[int, ...]] = []  # each article or main element after those around it
 
     def _end_line(self) -> None:
         text = " ".join("".join(self.parts).split())
@@ -58,9 +61,12 @@ class _Lines(HTMLParser):
         for key, value in attributes:
             if key in ("hidden",) or key == "aria-hidden" and value == "true":
                 return True
-            if key in ("class", "id", "role") and value and not SKIPPED_NAMES.isdisjoint(_NAME.findall(value.lower())):
-                return True
-        return False
+        return tag in INLINE and self._named_aside(attributes)
+
+    @staticmethod
+    def _named_aside(attributes: list[tuple[str, str | None]]) -> bool:
+        values = (value.lower() for key, value in attributes if key in ("class", "id", "role") and value)
+        return any(not SKIPPED_NAMES.isdisjoint(_NAME.findall(value)) for value in values)
 
     def handle_starttag(self, tag, attrs):
         self.tags += 1
@@ -77,6 +83,11 @@ class _Lines(HTMLParser):
                 self._close("p", {"article", "main", "div", "section", "td", "li", "blockquote", "body"})
         self.elements += 1
         self.names[self.elements] = tag
+        if tag not in INLINE and tag not in ("html", "body") and self._named_aside(attrs):
+            if tag not in ARTICLE:
+                self.aside.add(self.elements)
+        elif tag in ARTICLE and not self.open[-1][2]:
+            self.articles.append((*(number for _, number, _ in self.open), self.elements))
         self.open.append((tag, self.elements, self.open[-1][2] or self._skips(tag, attrs)))
 
     def _close(self, tag: str, within: set[str] = frozenset()) -> None:
@@ -109,18 +120,49 @@ def _smooth(values: np.ndarray, sigma: float = 1.0) -> np.ndarray:
     return np.convolve(padded, weights / weights.sum(), "valid")
 
 
+def _content(lines: list[tuple[str, int, tuple[int, ...]]]) -> tuple[np.ndarray, np.ndarray]:
+    """The length of each line, and whether its smoothed ratio of text to tags is that of content."""
+    lengths = np.array([len(text) for text, _, _ in lines], float)
+    ratios = _smooth(lengths / [tags for _, tags, _ in lines])
+    return lengths, ratios >= min(ratios.std(), ratios.max())
+
+
+def _without_asides(parser: _Lines) -> list[tuple[str, int, tuple[int, ...]]]:
+    """The lines outside elements named as something else, but for those that hold the article."""
+    if not parser.lines or not parser.aside:
+        return parser.lines
+    lengths, content = _content(parser.lines)
+    held, filled, above = dict.fromkeys(parser.aside, 0.0), set(), {}
+    for (_, _, path), length in zip(parser.lines, lengths * content, strict=True):
+        filled.update(path)
+        for element in parser.aside.intersection(path):
+            held[element] += length
+            above[element] = path
+    # Articles outside all such elements are the page's own; those inside may be comments or teasers.
+    free = {path[-1] for path in parser.articles if parser.aside.isdisjoint(path)} & filled
+    around = set() if free else parser.aside.intersection(set().union(*parser.articles))
+    half = (lengths * content).sum() / 2
+    most = {e for e in parser.aside if held[e] > half and free.issubset(above[e])}
+    dropped, lines, tags = parser.aside - around - most, [], 0
+    for text, own, path in parser.lines:
+        if dropped.isdisjoint(path):
+            lines.append((text, own + tags, path))
+            tags = 0
+        else:
+            tags += own - 1
+    return lines
+
+
 def main_text(html: str | None) -> str:
     """The article's blocks in page order, joined by line feeds; empty if there is none."""
     parser = _Lines()
     parser.feed(html or "")
     parser.close()
     parser._end_line()
-    lines = parser.lines
+    lines = _without_asides(parser)
     if not lines:
         return ""
-    lengths = np.array([len(text) for text, _, _ in lines], float)
-    ratios = _smooth(lengths / [tags for _, tags, _ in lines])
-    content = ratios >= min(ratios.std(), ratios.max())
+    lengths, content = _content(lines)
     held: dict[int, float] = {}
     for (_, _, path), length, chosen in zip(lines, lengths, content, strict=True):
         for element in path if chosen else ():

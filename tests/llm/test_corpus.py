@@ -162,6 +162,18 @@ def test_main_text():
     assert [html_text.main_text(h) for h in (None, "", "<p>", "<nav>x</nav>")] == [""] * 4
 
 
+def test_main_text_in_a_wrapper_named_after_its_sidebar():
+    story = "".join(f"<p>{prose(k, 40)}</p>" for k in range(4))
+    want = "\n".join(prose(k, 40) for k in range(4))
+    aside = "<div class='sidebar'><p>Other news</p></div>"
+    for inner in (f"<article>{story}</article>", f"<div>{story}</div>"):
+        page = f"<body><div class='site has-sidebar'><div class='content-sidebar-wrap'>{inner}{aside}</div></div></body>"
+        assert html_text.main_text(page) == want
+    comments = f"<div id='comments'><article class='comment'><p>{prose(9, 20)}</p></article></div>"
+    assert html_text.main_text(f"<body><div>{story}</div>{comments}</body>") == want
+    assert html_text.main_text(f"<main><article>{story}</article>{comments * 20}</main>") == want
+
+
 def test_url_verdicts(spark):
     urls = ["http://WWW.Example.com/en/a?q", "http://a.example.com/en/", "http://x.net/es/1", "http://free-pills.org/", "http://essex.org", None, "x"]
     rows = url_filter.judge_urls(spark.createDataFrame([(u,) for u in urls], "url string")).collect()
