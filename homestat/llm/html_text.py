@@ -167,10 +167,10 @@ def main_text(html: str | None) -> str:
     for (_, _, path), length, chosen in zip(lines, lengths, content, strict=True):
         for element in path if chosen else ():
             held[element] = held.get(element, 0) + length
-    # An element named as the article wins; else the innermost one with most of the content.
+    # An element named as the article wins; else the innermost one with all of the content.
     named = [e for e in held if parser.names[e] in ARTICLE]
-    most = [e for e in held if held[e] >= 0.8 * held[0] and parser.names[e] not in ("p", "pre", "h1", "h2", "h3", "li")]
-    article = max(named, key=lambda e: (held[e], e)) if named else max(most)
+    whole = [e for e in held if held[e] == held[0] and parser.names[e] not in ("p", "pre", "h1", "h2", "h3", "li")]
+    article = max(named, key=lambda e: (held[e], e)) if named else max(whole)
     return "\n".join(text for text, _, path in lines if article in path)
 
 

@@ -174,6 +174,12 @@ def test_main_text_in_a_wrapper_named_after_its_sidebar():
     assert html_text.main_text(f"<main><article>{story}</article>{comments * 20}</main>") == want
 
 
+def test_main_text_keeps_title_and_lead_beside_the_longest_part():
+    entry = "".join(f"<p>{prose(k, 60)}</p>" for k in range(6))
+    page = f"<body><div class='post'><h1>Title</h1><p>{prose(9, 40)}</p><div class='entry'>{entry}</div></div></body>"
+    assert html_text.main_text(page) == "\n".join(["Title", prose(9, 40), *(prose(k, 60) for k in range(6))])
+
+
 def test_url_verdicts(spark):
     urls = ["http://WWW.Example.com/en/a?q", "http://a.example.com/en/", "http://x.net/es/1", "http://free-pills.org/", "http://essex.org", None, "x"]
     rows = url_filter.judge_urls(spark.createDataFrame([(u,) for u in urls], "url string")).collect()
