@@ -23,6 +23,8 @@ from homestat.llm.storage import stored
 
 #: Bits of the filter that tells which rows cannot have repeated passages.
 FILTER_BITS = 1 << 26
+#: Parts into which the rows of a very common key are dealt for a join.
+PARTS = 64
 
 
 def _words(data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -90,6 +92,23 @@ def _may_be_among(keys: DataFrame, key: Column) -> Column:
     return F.pandas_udf(test, "boolean")(F.pmod(key, F.lit(FILTER_BITS)))
 
 
+def _common(keys: DataFrame, key: Column) -> list[int]:
+    """The values of `key` that more than a thousandth of the rows have, so at most a thousand."""
+    counts = keys.groupBy(key.alias("key")).agg(F.count("*").alias("n"))
+    total = keys.count()
+    return [key for key, _ in counts.where(F.col("n") * 1000 > total).collect()]
+
+
+def _with_first(places: DataFrame) -> DataFrame:
+    """`places` with the first place of the same hash; those of a very common hash are met in many tasks."""
+    firsts = stored(places.groupBy("hash").agg(F.min(F.struct("id", "row", "at")).alias("first"), F.count("*").alias("n")).where("n > 1"))
+    total = firsts.agg(F.sum("n")).first()[0] or 0
+    common = F.col("hash").isin([r.hash for r in firsts.where(F.col("n") * 1000 > total).select("hash").collect()])
+    parts = F.when(common, F.sequence(F.lit(0), F.lit(PARTS - 1))).otherwise(F.array(F.lit(0)))
+    places = places.withColumn("of", F.when(common, F.pmod("row", F.lit(PARTS)).cast("int")).otherwise(0))
+    return places.join(firsts.select("hash", "first", F.explode(parts).alias("of")), ["hash", "of"]).drop("of")
+
+
 def _passages(rows: DataFrame, wanted: DataFrame, around: int) -> DataFrame:
     """`wanted`, spans of words, with what is needed to compare them and to let them grow.
 
@@ -154,10 +173,9 @@ def repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     repeated = runs.select(F.explode("hash").alias("hash")).groupBy("hash").count().where("count > 1").select("hash")
     places = runs.select("id", "row", F.explode(F.arrays_zip("hash", "at")).alias("run")).select("run.hash", "id", "row", "run.at")
     places = places.where(_may_be_among(repeated, F.col("hash")))
-    firsts = places.groupBy("hash").agg(F.min(F.struct("id", "row", "at")).alias("first"))
     # Within a text, a run that overlaps its first occurrence is no copy of it.
     elsewhere = (F.col("id") != F.col("first.id")) | (F.col("row") != F.col("first.row"))
-    later = places.join(firsts, "hash").where(elsewhere | (F.col("at") - F.col("first.at") >= size))
+    later = _with_first(places).where(elsewhere | (F.col("at") - F.col("first.at") >= size))
 
     # Overlapping runs that repeat overlapping runs of one text are one passage.
     later = later.select(
@@ -181,8 +199,12 @@ def repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
         )
     )
     source = ["from_id", "from_row", "from_low", "from_high"]
+    key = F.xxhash64(*source)
+    part = F.when(key.isin(_common(copies, key)), F.pmod("row", F.lit(PARTS)).cast("int")).otherwise(0)
+    copies = copies.withColumn("of", part)
+    source.append("of")
     originals = copies.select(*source).distinct()
-    wanted = copies.withColumn("copy", F.lit(1)).union(originals.select(*source, *source, F.lit(0)))
+    wanted = copies.withColumn("copy", F.lit(1)).union(originals.select(*source[:4], *source, F.lit(0)))
     # Where more words than this are equal, they hold another chosen run.
     around = min_words - size + 1
     texts = _passages(rows.where(_may_be_among(wanted.select("row"), F.col("row"))), wanted, around)

@@ -140,6 +140,20 @@ def test_repeated_passage_without_line_ends_goes_whole(spark):
     assert got == [texts[0], texts[1].replace(f" {passage}", "").replace(f" {short}", ""), texts[2], "うえ"]
 
 
+def test_places_of_a_common_run_are_met_in_many_tasks(spark):
+    rows = spark.range(4000).select(F.lit(5).cast("long").alias("hash"), "id", F.xxhash64("id").alias("row"), F.lit(0).alias("at"))
+    settings = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.enabled": "false"}
+    before = {name: spark.conf.get(name) for name in settings}
+    try:
+        for name, value in settings.items():
+            spark.conf.set(name, value)
+        sizes = line_dedup._with_first(rows).where("first.id = 0").groupBy(F.spark_partition_id()).count().collect()
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)
+    assert sum(r["count"] for r in sizes) == 4000 and max(r["count"] for r in sizes) < 2000
+
+
 def test_toxicity_on_held_out_texts(spark):
     # The insult words are made up for the test.
     texts = [prose(i, 80) + (" blarg snozz" if i % 3 == 0 else "") for i in range(240)]
