@@ -7,8 +7,6 @@ import math
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-MICROS_PER_DAY = 86_400_000_000
-
 # Sphere radius of the Web Mercator projection (EPSG:3857), in metres.
 EARTH_RADIUS_M = 6378137.0
 
@@ -25,9 +23,11 @@ def safe_divide(numerator: Column | str, denominator: Column | str) -> Column:
 
 def floor_days_between(start: Column | str, end: Column | str) -> Column:
     """Whole days from ``start`` to ``end``, rounded down (-12 hours gives -1); null if either is null."""
-    micros = F.timestamp_diff("MICROSECOND", _col(start), _col(end))
-    whole = micros - F.pmod(micros, F.lit(MICROS_PER_DAY))
-    return F.round(whole / F.lit(MICROS_PER_DAY), 0).cast("long")
+    start, end = _col(start), _col(end)
+    # Calendar days between zone-less times, so that no day is an hour short or long in summer time.
+    days = F.date_diff(end.cast("date"), start.cast("date"))
+    unfinished = start + F.make_dt_interval(days) > end
+    return (days - unfinished.cast("int")).cast("long")
 
 
 def web_mercator_x(lon: Column | str) -> Column:

@@ -14,8 +14,8 @@ counting instead, the same way for groups of every size:
    be left in a step. A running count over them gives the value at each rank.
 
 Interpolation is linear at position ``(n - 1) * p`` of the sorted non-null values,
-the same rule as Spark's ``percentile``. Building the plan runs no job, and the plan
-reads its input's value counts three times, from one reused shuffle.
+the same rule as Spark's ``percentile``. Building the plan runs no job. The input is scanned
+once; every step reads its value counts from that scan's shuffle.
 """
 
 from __future__ import annotations
@@ -55,7 +55,10 @@ def _magnitude(value: Column) -> Column:
     level = F.when(size == float("inf"), F.lit(2 * LOWEST_EXPONENT * BUCKETS_PER_DOUBLING)).otherwise(
         F.floor((F.log2(size) + LOWEST_EXPONENT) * BUCKETS_PER_DOUBLING)
     )
-    return F.when(value == 0, F.lit(0)).otherwise(F.signum(value) * level).cast("long")
+    bucket = F.when(value == 0, F.lit(0)).otherwise(F.signum(value) * level).cast("long")
+    # Values are never null here. Saying so keeps joins on the bucket from adding a null filter to
+    # one reader of the value counts, which would then be counted once more for it.
+    return F.coalesce(bucket, F.lit(0))
 
 
 def _step(value: Column, low: Column, high: Column) -> Column:

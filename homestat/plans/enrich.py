@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from homestat.operators.rates import join_coverage
+from homestat.operators.segments import top_rows
 from homestat.plans import stages
 from homestat.sources.manifest import DEFAULT_AS_OF
 from homestat.sources.rates import rate_series_scan as scan_rates
@@ -38,6 +39,21 @@ def enrich_listings_with_rates(spark: SparkSession, data_dir: str, as_of: str =
     return stages.enriched_listings(spark, data_dir, as_of)
 
 
+def _rate_preview(rows: DataFrame, date: str, price: str) -> DataFrame:
+    order = [F.asc_nulls_last(c) for c in ("ListingKey", date, price)]
+    return top_rows(rows, order, 5).select(date, "year_month", price, "rate_30yr_fixed")
+
+
+def sold_rate_preview(spark: SparkSession, data_dir: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
+    """Five sales with their close month's rate, first by listing key, close date and price."""
+    return _rate_preview(enrich_sold_with_rates(spark, data_dir, as_of), "CloseDate", "ClosePrice")
+
+
+def listing_rate_preview(spark: SparkSession, data_dir: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
+    """Five listings with their contract month's rate, first by listing key, contract date and price."""
+    return _rate_preview(enrich_listings_with_rates(spark, data_dir, as_of), "ListingContractDate", "ListPrice")
+
+
 def rate_join_coverage(spark: SparkSession, data_dir: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
     """``(table, null_rate_rows, passed)`` for the sold and listing enrichments."""
     return join_coverage(

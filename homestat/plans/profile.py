@@ -18,7 +18,7 @@ from homestat.operators.quantiles import wide_quantiles
 from homestat.operators.segments import segment_summary, top_rows
 from homestat.plans import stages
 from homestat.plans.clean import missing_profile
-from homestat.schema import CORE_FIELDS, FILL_MARKER_COLUMNS, IQR_FIELDS, PROFILED_NUMERIC
+from homestat.schema import CORE_FIELDS, IQR_FIELDS, PROFILED_NUMERIC
 from homestat.sources.manifest import DEFAULT_AS_OF
 from homestat.sources.sinks import write_dataset, write_report
 
@@ -28,7 +28,7 @@ DISTRIBUTION_PROBS = [("p01", 0.01), ("p05", 0.05), ("p25", 0.25), ("p75", 0.75)
 
 def profile_input(spark: SparkSession, data_dir: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
     """All rows the profile reads: the profile window's chosen sold files, every property type."""
-    return stages.sold_scan(spark, data_dir, as_of, "profile").drop(*FILL_MARKER_COLUMNS)
+    return stages.sold_scan(spark, data_dir, as_of, "profile").select(*stages.SOLD_OUTPUT_COLUMNS)
 
 
 def profile_sold(spark: SparkSession, data_dir: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:

@@ -173,6 +173,14 @@ c AS (SELECT 'sold' AS "table", count_if(rate_30yr_fixed IS NULL)::BIGINT AS nul
       UNION ALL SELECT 'listings', count_if(rate_30yr_fixed IS NULL)::BIGINT FROM l)
 SELECT "table", null_rate_rows, bool_and(null_rate_rows = 0) OVER () AS passed FROM c"""
 
+SOLD_RATE_PREVIEW = ENRICHED_SOLD_CTES + """
+SELECT CloseDate, year_month, ClosePrice, rate_30yr_fixed FROM enriched
+ORDER BY ListingKey NULLS LAST, CloseDate NULLS LAST, ClosePrice NULLS LAST LIMIT 5"""
+LISTING_RATE_PREVIEW = f"""
+WITH l AS ({ENRICH_LISTINGS_WITH_RATES})
+SELECT ListingContractDate, year_month, ListPrice, rate_30yr_fixed FROM l
+ORDER BY ListingKey NULLS LAST, ListingContractDate NULLS LAST, ListPrice NULLS LAST LIMIT 5"""
+
 _NUM11 = [c for c in CLEAN_NUMERIC if c != "rate_30yr_fixed"]
 COERCE_NUMERIC = ENRICHED_SOLD_CTES + "\nSELECT ListingKey, " + ", ".join(f"{num(c)} AS {c}" for c in _NUM11) + " FROM enriched"
 COERCE_DATES = ENRICHED_SOLD_CTES + "\nSELECT ListingKey, " + ", ".join(
@@ -407,7 +415,7 @@ TYPE_PROFILE = PROFILE_CTES + "\n" + "\nUNION ALL ".join(
     f"""SELECT '{c}' AS "Column", CASE WHEN count({c}) = 0 THEN 'float64'
   WHEN count_if(regexp_full_match({c}, '[+-]?[0-9]+')) = count({c}) THEN 'int64'
   WHEN count_if({num(c)} IS NOT NULL) = count({c}) THEN 'float64' ELSE 'object' END AS DataType FROM prof"""
-    for c in ["source_file"] + SOLD_OUT
+    for c in SOLD_OUT
 )
 RESIDENTIAL_NULL_PROFILE = PROFILE_CTES + ",\nnp AS (" + "\nUNION ALL ".join(
     f"SELECT '{c}' AS \"Column\", count_if({c} IS NULL)::BIGINT AS MissingCount, count_if({c} IS NULL) * 100.0 / count(*) AS MissingPercent FROM pres"
@@ -449,6 +457,8 @@ REFERENCE_SQL = {
     "enrich_sold_with_rates": ENRICH_SOLD_WITH_RATES,
     "enrich_listings_with_rates": ENRICH_LISTINGS_WITH_RATES,
     "rate_join_coverage": RATE_JOIN_COVERAGE,
+    "sold_rate_preview": SOLD_RATE_PREVIEW,
+    "listing_rate_preview": LISTING_RATE_PREVIEW,
     "coerce_numeric": COERCE_NUMERIC,
     "coerce_dates": COERCE_DATES,
     "drop_metadata_columns": DROP_METADATA_COLUMNS,

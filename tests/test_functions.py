@@ -42,6 +42,23 @@ def test_floor_days(spark):
     assert [r[0] for r in df.select(floor_days_between("a", "b")).collect()] == [-1, 0, 30, None]
 
 
+def test_days_do_not_depend_on_summer_time(spark):
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    rows = [
+        (dt.datetime(2024, 3, 10, 2, 30), dt.datetime(2024, 3, 11, 2, 45)),  # clocks go forward in between
+        (dt.datetime(2024, 3, 9, 12), dt.datetime(2024, 3, 10, 12)),
+        (dt.datetime(2024, 11, 2, 12), dt.datetime(2024, 11, 3, 11, 59)),  # clocks go back
+        (dt.datetime(2024, 11, 4), dt.datetime(2024, 11, 2, 0, 0, 0, 1)),
+    ]
+    df = spark.createDataFrame(rows, "a timestamp_ntz, b timestamp_ntz").select(floor_days_between("a", "b"))
+    try:
+        for name in ("UTC", "America/Los_Angeles", "Asia/Kathmandu"):
+            spark.conf.set("spark.sql.session.timeZone", name)
+            assert [r[0] for r in df.select("*").collect()] == [1, 1, 0, -2], name
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)
+
+
 def test_safe_divide(spark):
     df = spark.createDataFrame([(10.0, 4.0), (10.0, 0.0), (10.0, -2.0), (10.0, None), (None, 2.0)], "n double, d double")
     assert [r[0] for r in df.select(safe_divide("n", "d")).collect()] == [2.5, None, None, None, None]

@@ -6,6 +6,8 @@ from pyspark.sql import functions as F
 
 from homestat.operators.quantiles import grouped_quantiles, wide_quantiles
 from homestat.operators.segments import segment_summary
+from homestat.plans.outliers import iqr_report_of
+from homestat.schema import IQR_FIELDS
 
 
 def _rows(seed=3):
@@ -83,3 +85,27 @@ def test_nan_is_missing(spark):
     df = spark.createDataFrame([(1.0,), (float("nan"),), (3.0,)], "v double")
     assert grouped_quantiles(df, [], {"v": "v"}, [0.5]).first()["__q"] == 2.0
     assert grouped_quantiles(df, [], {"v": F.col("v") * 2}, [0.5]).first()["__q"] == 4.0
+
+
+def _scans(df):
+    df.collect()
+    plan = df._jdf.queryExecution().executedPlan().toString()
+    final = plan.split("== Initial Plan ==")[0]
+    return final.count("FileScan")
+
+
+def test_exact_summaries_scan_the_rows_once(spark, tmp_path):
+    df = spark.createDataFrame(_rows(), "k string, x double, y double")
+    df.select("k", "x", "y", *[F.col("x").alias(c) for c in IQR_FIELDS]).write.parquet(f"{tmp_path}/sales.parquet")
+    rows = spark.read.parquet(f"{tmp_path}/sales.parquet")
+    measures = [("median_x", "median", "x"), ("average_y", "mean", "y")]
+    assert _scans(segment_summary(rows, ["k"], measures, count_column="k")) == 1
+    assert _scans(grouped_quantiles(rows, ["k"], {"x": "x"}, [0.1, 0.5])) == 1
+    assert _scans(iqr_report_of(rows)) == 1
+
+
+def test_iqr_report_counts_outliers_and_missing_values(spark):
+    rows = [(v, None, 1.0) for v in [1.0, 2.0, 3.0, 4.0, 100.0, -50.0, None, None]]
+    df = spark.createDataFrame(rows, "ClosePrice double, LivingArea double, DaysOnMarket double")
+    got = {r["field"]: (r.q1, r.q3, r.outlier_count, r.outlier_percent) for r in iqr_report_of(df).collect()}
+    assert got == {"ClosePrice": (1.25, 3.75, 2, 25.0), "LivingArea": (None, None, 0, 0.0), "DaysOnMarket": (1.0, 1.0, 0, 0.0)}
