@@ -12,6 +12,7 @@ from homestat.llm import (
     near_duplicates,
     nearest_neighbours,
     packing,
+    source_divergence,
     toxicity,
     url_filter,
     vector_duplicates,
@@ -67,6 +68,11 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def source_divergences(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How the word use of every source differs from that of the others in its language."""
+    return source_divergence.source_divergences(_table(spark, data_dir, "documents"))
+
+
 def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The main text of every page."""
     pages = html_text.extract_main_text(_table(spark, data_dir, "pages").select("page_id", "url", "html"))
