@@ -12,6 +12,7 @@ from homestat.llm import (
     near_duplicates,
     nearest_neighbours,
     packing,
+    repeated_bytes,
     source_divergence,
     toxicity,
     url_filter,
@@ -73,6 +74,12 @@ def source_divergences(spark: SparkSession, data_dir: str) -> DataFrame:
     return source_divergence.source_divergences(_table(spark, data_dir, "documents"))
 
 
+def texts_without_repeated_bytes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What is left of every document without bytes in 100-byte strings that also start earlier."""
+    found = repeated_bytes.repeated_bytes(_table(spark, data_dir, "documents"))
+    return found.select("doc_id", "n_bytes", "n_removed", F.size("spans").cast("long").alias("n_spans"), "kept_sha256")
+
+
 def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The main text of every page."""
     pages = html_text.extract_main_text(_table(spark, data_dir, "pages").select("page_id", "url", "html"))
