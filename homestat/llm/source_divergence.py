@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from homestat.llm.storage import written
 
 #: Distinct terms of documents, added up, that a task holds before it hands its stripes on.
-HELD_TERMS = 4_000_000
+HELD_TERMS = 1_500_000
 #: Bytes of a text that are split into words at a time.
 SLICE = 1 << 22
 
@@ -50,8 +50,10 @@ def _fold(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     def stripes() -> Iterator[pd.DataFrame]:
         lang, source = (np.array(names, object) for names in zip(*groups, strict=True))
         yield pd.DataFrame({"lang": lang, "term": None, "source": source, "docs": 0, "n": 0})
-        term, group, n = (np.concatenate(parts) for parts in zip(*held, strict=True))
-        key, at = np.unique(term * len(groups) + group, return_inverse=True)
+        group, term, n = zip(*held, strict=True)
+        key = np.repeat(np.array(group), list(map(len, term))) + np.concatenate(term).astype(np.int64) * len(groups)
+        key, at = np.unique(key, return_inverse=True)
+        n = np.concatenate(n)
         docs, n = np.bincount(at, minlength=len(key)), np.bincount(at, n, len(key)).astype(np.int64)
         name = np.array([term.decode("utf-8", "replace") for term in terms] or [""], object)
         for k in range(0, len(key), 100_000):
@@ -64,8 +66,8 @@ def _fold(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             group, found = groups.setdefault((lang, source), len(groups)), Counter()
             for words in _word_lists(text):
                 found.update(words)
-            own = np.fromiter(map(terms.__getitem__, found), np.int64, len(found))
-            held.append((own, np.full(len(own), group), np.fromiter(found.values(), np.int64, len(found))))
+            own = np.fromiter(map(terms.__getitem__, found), np.int32, len(found))
+            held.append((group, own, np.fromiter(found.values(), np.int64, len(found))))
             n_held += len(own)
             if n_held > HELD_TERMS:
                 yield from stripes()
