@@ -1,9 +1,10 @@
 r"""Conversations as training text, checked by reading the text back.
 
 A turn is rendered as <|im_start|>role, a line feed, the text and <|im_end|> with a line feed. The
-parser splits at those marks and takes one backslash out of every <\| that it finds. A turn whose
-plain rendering is read back unchanged is written plainly. In any other, a backslash is put
-between < and |, so nothing in it can be taken for a mark. Everything is built from SQL functions.
+parser takes every control string, <|name|> of any name, for a mark wherever it stands, as a tokenizer does,
+and takes one backslash out of every <\| that it finds. A turn whose plain rendering is read back
+unchanged is written plainly. In any other, a backslash is put between < and |, so that no control string is
+left in it. Everything is built from SQL functions.
 """
 
 from __future__ import annotations
@@ -12,6 +13,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 START, END = "<|im_start|>", "<|im_end|>\n"
+#: What a tokenizer may take for a control token.
+CONTROL = r"<\|[^|<>\s]*\|>"
 
 
 def escape(text: Column) -> Column:
@@ -36,16 +39,18 @@ def _plain_role(role: Column) -> Column:
 
 
 def parse(formatted: Column) -> Column:
-    """The turns of a formatted conversation, as an array of (role, text)."""
-    turns = F.split(formatted, r"<\|im_end\|>\n")
-    read = F.transform(
-        F.slice(turns, 1, F.size(turns) - 1),
+    """The turns of a formatted conversation, as an array of (role, text).
+
+    Control strings come in pairs, around a turn; what stands between an end and the next start is no text.
+    """
+    turns = F.filter(F.split(formatted, CONTROL), lambda _, k: k % 2 == 1)
+    return F.transform(
+        turns,
         lambda turn: F.struct(
-            _plain_role(F.substring_index(F.substr(turn, F.lit(len(START) + 1)), "\n", 1)).alias("role"),
+            _plain_role(F.substring_index(turn, "\n", 1)).alias("role"),
             unescape(F.regexp_replace(turn, r"^[^\n]*\n", "")).alias("text"),
         ),
     )
-    return read
 
 
 def _render(role: Column, text: Column) -> Column:
