@@ -1,17 +1,16 @@
-"""Removing passages that repeat across documents, found by content-defined runs of words.
-
-Of the hashes of all runs of neighbouring words, the lowest in each stretch is chosen. That depends on
-the words of the stretch alone, so a passage has the same chosen runs wherever it stands, with or
-without line breaks and punctuation. A chosen run that occurs more than once is compared with its
-first occurrence. Runs that overlap make one passage, which is confirmed on the text itself and grows
-word by word until the texts differ. What is equal goes, and the first occurrence stays. White space
-only separates words: a passage that is broken into other lines is still the same.
+"""Removing passages that repeat across documents, found by content-defined chunks of lines.
+
+The line breaks of a text depend on where it was wrapped, so texts are cut into lines anew: after the end of a sentence where one is
+near, else after a word that its hash chooses. Of the rolling hashes over the hashes of neighbouring lines, the lowest in each
+stretch sets a chunk's boundaries. All of this depends on nearby words alone, so a passage has the same chunks wherever it stands.
+
+Chunks that occur more than once are compared with their first occurrence, those that touch as one passage. If the bytes of
+their words are equal, the passage grows on both sides until the texts differ, and goes; the first occurrence stays.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
-from hashlib import blake2b
 
 import numpy as np
 import pandas as pd
@@ -19,12 +18,25 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from homestat.llm.hashing import byte_sums, prefix_sums, span_hashes, word_spans
-from homestat.llm.storage import stored
-
+from homestat.llm.storage import stored, written
+
+#: The most words in a line, the lines in a chunk, and the neighbouring chunks of which one is kept. As chunks are
+#: no shorter than the way from one to the next, they leave no gaps.
+LINE_WORDS, CHUNK_LINES, CHOICE = 6, 4, 4
+#: Words next to a passage that it can grow by, on either side. Where more are equal, they hold another chunk.
+AROUND = 2 * CHOICE * LINE_WORDS
+#: Words after which a long passage goes on as another one, so that no row grows with its text.
+PART_WORDS = 512
 #: Bits of the filter that tells which rows cannot have repeated passages.
 FILTER_BITS = 1 << 26
 #: Parts into which the rows of a very common key are dealt for a join.
 PARTS = 64
+#: Bytes of texts that are cut into chunks at a time.
+SLICE = 1 << 18
+
+_STOPS = np.zeros(256, bool)
+_STOPS[list(b".!?")] = True
+_BLANK = b" \t\r\n\v\f"
 
 
 def _words(data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -46,50 +58,65 @@ def _lowest(values: np.ndarray, width: int) -> np.ndarray:
     return np.minimum(values[: len(values) - rest], values[rest:])
 
 
-def _chosen_runs(text: str, size: int, min_words: int) -> tuple[np.ndarray, np.ndarray]:
-    """Hash and first word's number of chosen runs of `size` words; any `min_words` words hold one."""
-    data = np.frombuffer(text.encode("utf-8", "replace"), np.uint8)
-    starts, ends = _words(data)
-    if len(starts) < min_words:
-        return np.zeros(0, np.int64), np.zeros(0, np.int32)
-    at = np.arange(len(starts) - size + 1)
-    runs = span_hashes(prefix_sums(span_hashes(byte_sums(data), starts, ends)), at, at + size)
-    width = min_words - size + 1
-    lowest = np.pad(~_lowest(runs, width), width - 1, constant_values=~np.uint64(0))
-    chosen = np.flatnonzero(runs == ~_lowest(lowest, width))
-    return runs[chosen].view(np.int64), chosen.astype(np.int32)
+def _chosen(values: np.ndarray, width: int) -> np.ndarray:
+    """Whether each value is the lowest of some `width` neighbours without a zero; zeros keep texts apart."""
+    lowest = _lowest(np.pad(values, width), width)
+    return (values == ~_lowest(~lowest, width)[1:-1]) & (values > 0)
 
 
-def _runs(rows: DataFrame, size: int, min_words: int) -> DataFrame:
-    """id, row and the chosen runs of each text as arrays, so a text stays one row until it must not."""
+def line_chunks(texts: list[bytes]) -> tuple[np.ndarray, ...]:
+    """text, hash, low, high, least and most of all chunks.
 
-    def choose(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    `text` is the number of the text, `low` its word that begins the chunk and `high` the one after its end. A passage that
+    holds no other chunk lies from `least` to `most`.
+    """
+    data = np.frombuffer(b"\n".join(texts), np.uint8)
+    starts, ends = _words(data)
+    text = np.searchsorted(np.cumsum([len(t) + 1 for t in texts]), starts, "right")
+    first = np.flatnonzero(np.diff(text, prepend=-1))
+    words = span_hashes(byte_sums(data), starts, ends)
+
+    apart, place = np.zeros(len(words) + len(texts), np.uint64), np.arange(len(words)) + text
+    apart[place] = np.where(_STOPS[data[ends - 1]], words >> np.uint64(8), words)
+    edges = np.union1d(np.append(first, len(words)), np.flatnonzero(_chosen(apart, LINE_WORDS)[place]) + 1)
+    lines, of = span_hashes(prefix_sums(words), edges[:-1], edges[1:]), text[edges[:-1]]
+    at = np.arange(max(len(lines) - CHUNK_LINES + 1, 0))
+    chunks = span_hashes(prefix_sums(lines), at, at + CHUNK_LINES)
+    chunks[of[at] != of[at + CHUNK_LINES - 1]] = 0
+    kept = np.flatnonzero(_chosen(chunks, CHOICE))
+
+    of, begin, size = of[kept], np.zeros(len(texts), np.int64), np.bincount(text, minlength=len(texts))
+    begin[text[first]] = first
+    low, high = edges[kept] - begin[of], edges[kept + CHUNK_LINES] - begin[of]
+    apart = np.diff(of) > 0
+    least = np.where(np.append(True, apart)[: len(of)], 0, np.roll(low, 1) + 1)
+    most = np.where(np.append(apart, True)[: len(of)], size[of], np.roll(high, -1) - 1)
+    return of, chunks[kept].view(np.int64), low, high, least, most
+
+
+def _chunks(rows: DataFrame) -> DataFrame:
+    def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            found = [_chosen_runs("" if pd.isna(text) else text, size, min_words) for text in batch["text"]]
-            runs = pd.DataFrame(found, columns=["hash", "at"], index=batch.index)
-            yield pd.concat([batch[["id", "row"]], runs], axis=1)
+            part = np.cumsum(batch["text"].map(len)) // SLICE
+            for _, texts in batch.groupby(part.to_numpy()):
+                of, *found = line_chunks(texts["text"].to_list())
+                found = dict(zip(("hash", "at", "high", "least", "most"), found, strict=True))
+                yield pd.DataFrame({"id": texts["id"].to_numpy()[of], "row": texts["row"].to_numpy()[of]} | found)
 
-    return rows.mapInPandas(choose, "id long, row long, hash array<long>, at array<int>")
+    return rows.mapInPandas(cut, "id long, row long, hash long, at int, high int, least int, most int")
 
 
-def _may_be_among(keys: DataFrame, key: Column) -> Column:
-    """False only where `key` is not in the one column of `keys`.
+def _flagged(rows: DataFrame, keys: DataFrame) -> DataFrame:
+    """`rows` with `may`, false only where `row` is not in the one column of `keys`.
 
-    The filter has one bit per value of the key modulo FILTER_BITS, so its size is fixed.
+    The filter that is broadcast has one bit per value modulo FILTER_BITS, 64 to a row, so its size is fixed.
     """
-    bit = F.pmod(F.col(keys.columns[0]), F.lit(FILTER_BITS)) + 1
-    parts = keys.groupBy(F.bitmap_bucket_number(bit)).agg(F.bitmap_construct_agg(F.bitmap_bit_position(bit))).collect()
-    bits = np.zeros((FILTER_BITS >> 15, 1 << 12), np.uint8)
-    for number, part in parts:
-        bits[number - 1] = np.frombuffer(part, np.uint8)
-    shared = keys.sparkSession.sparkContext.broadcast(bits.ravel())
-
-    def test(values: pd.Series) -> pd.Series:
-        at = values.to_numpy()
-        return pd.Series((shared.value[at >> 3] >> (at & 7)) & 1 == 1)
-
-    test.__annotations__ = {"values": pd.Series, "return": pd.Series}
-    return F.pandas_udf(test, "boolean")(F.pmod(key, F.lit(FILTER_BITS)))
+    bit = F.pmod(F.col(keys.columns[0]), F.lit(FILTER_BITS))
+    slots = keys.select(F.shiftright(bit, 6).alias("_slot"), F.expr("1L").alias("_one"), (bit % 64).cast("int").alias("_bit"))
+    slots = slots.groupBy("_slot").agg(F.expr("bit_or(shiftleft(_one, _bit))").alias("_bits"))
+    own = F.pmod("row", F.lit(FILTER_BITS))
+    found = (F.shiftright(own, 6) == F.col("_slot")) & (F.getbit("_bits", (own % 64).cast("int")) == 1)
+    return rows.join(F.broadcast(slots), found, "left").withColumn("may", F.col("_slot").isNotNull()).drop("_slot", "_bits")
 
 
 def _common(keys: DataFrame, key: Column) -> list[int]:
@@ -109,30 +136,47 @@ def _with_first(places: DataFrame) -> DataFrame:
     return places.join(firsts.select("hash", "first", F.explode(parts).alias("of")), ["hash", "of"]).drop("of")
 
 
-def _passages(rows: DataFrame, wanted: DataFrame, around: int) -> DataFrame:
-    """`wanted`, spans of words, with what is needed to compare them and to let them grow.
+def _copies(later: DataFrame, min_words: int) -> DataFrame:
+    """Passages of touching chunks that repeat touching chunks of one text, both as spans of words."""
+    in_text = Window.partitionBy("id", "row").orderBy("at")
+    # Where all chunks around are unique, what lies between them must have enough words.
+    follows = (F.lag("at").over(in_text) == F.col("at")) | (F.lag("at").over(in_text) + 1 == F.col("least"))
+    later = later.withColumn("apart", (~F.coalesce(follows, F.lit(False))).cast("int")).withColumn("stretch", F.sum("apart").over(in_text))
+    stretch = Window.partitionBy("id", "row", "stretch")
+    later = later.withColumn("room", F.max("most").over(stretch) - F.min("least").over(stretch)).where(F.col("room") >= min_words)
 
-    `digest` is that of the span's text without white space. `before` and `after` are up to `around`
-    words next to the span, nearest first. `starts` and `ends` are the places, in characters, where
-    the span begins and ends if it takes in none, one, two of them and so on.
-    """
+    later = later.select(
+        "id", "row", "at", "high", F.col("first.id").alias("from_id"), F.col("first.row").alias("from_row"),
+        (F.col("at") - F.col("first.at")).alias("shift"), F.expr(f"first.at div {PART_WORDS}").alias("part"),
+    )
+    copy = ["from_id", "from_row", "shift", "part"]
+    in_copy = Window.partitionBy("id", "row").orderBy(*copy, "at")
+    follows = F.col("at") <= F.lag("high").over(in_copy)
+    for name in copy:
+        follows &= F.col(name) == F.lag(name).over(in_copy)
+    return (
+        later.withColumn("begins", (~F.coalesce(follows, F.lit(False))).cast("int"))
+        .withColumn("number", F.sum("begins").over(in_copy))
+        .groupBy("id", "row", "number", *copy)
+        .agg(F.min("at").alias("low"), F.max("high").alias("high"))
+        .select(
+            "id", "row", "low", "high", "from_id", "from_row",
+            (F.col("low") - F.col("shift")).alias("from_low"), (F.col("high") - F.col("shift")).alias("from_high"),
+        )
+    )
+
+
+def _passages(rows: DataFrame, wanted: DataFrame) -> DataFrame:
+    """`wanted`, spans of words, with their first byte and the bytes before, in and after them."""
     fields = wanted.columns[2:]
     spans = wanted.groupBy("id", "row").agg(F.collect_list(F.struct(*fields)).alias("spans"))
-    joined = rows.join(spans, ["id", "row"])
-
-    def look(text: str, low: np.ndarray, high: np.ndarray) -> Iterator[tuple]:
-        data = np.frombuffer(text.encode("utf-8", "replace"), np.uint8)
-        starts, ends = _words(data)
-        if not text.isascii():
-            characters = np.append(0, np.cumsum((data & 0xC0) != 0x80))
-            # The start of a character is the number of characters that begin before it.
-            starts, ends = characters[starts], characters[ends]
-        for a, b in zip(low, high, strict=True):
-            begins, stops = starts[max(a - around, 0) : a + 1][::-1].tolist(), ends[b - 1 : b + around].tolist()
-            before = [text[i:j] for i, j in zip(begins[1:], ends[max(a - around, 0) : a][::-1].tolist(), strict=True)]
-            after = [text[i:j] for i, j in zip(starts[b : b + around].tolist(), stops[1:], strict=True)]
-            passage = "".join(text[begins[0] : stops[0]].split()).encode("utf-8", "replace")
-            yield blake2b(passage, digest_size=16).digest(), before, after, begins, stops
+    joined = _flagged(rows, wanted.select("row")).where("may").join(spans, ["id", "row"])
+
+    def look(text: bytes, low: np.ndarray, high: np.ndarray) -> Iterator[tuple[int, bytes, bytes, bytes]]:
+        starts, ends = _words(np.frombuffer(text, np.uint8))
+        places = starts[np.maximum(low - AROUND, 0)], starts[low], ends[high - 1], ends[np.minimum(high + AROUND, len(ends)) - 1]
+        for a, b, c, d in zip(*(place.tolist() for place in places), strict=True):
+            yield b, text[a:b], text[b:c], text[c:d]
 
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
@@ -141,81 +185,80 @@ def _passages(rows: DataFrame, wanted: DataFrame, around: int) -> DataFrame:
                 own = np.repeat(np.arange(len(part)), part["low"].map(len))
                 out = pd.DataFrame({name: np.concatenate(part[name].to_list()) for name in fields})
                 found = [x for row in zip(part["text"], part["low"], part["high"], strict=True) for x in look(*row)]
-                found = pd.DataFrame(found, columns=["digest", "before", "after", "starts", "ends"])
-                out = pd.concat([out, found], axis=1)
-                yield out.assign(id=part["id"].to_numpy()[own], row=part["row"].to_numpy()[own])
+                found = pd.DataFrame(found, columns=["start", "before", "body", "after"])
+                yield pd.concat([out, found], axis=1).assign(id=part["id"].to_numpy()[own], row=part["row"].to_numpy()[own])
 
     types = dict(wanted.dtypes)
     schema = ", ".join(f"{name} {types[name]}" for name in [*fields, "id", "row"])
     arrays = joined.select("id", "row", "text", *(F.col(f"spans.{name}").alias(name) for name in fields))
-    words = "digest binary, before array<string>, after array<string>, starts array<int>, ends array<int>"
-    return arrays.mapInPandas(cut, f"{schema}, {words}")
-
-
-def _equal_words(one: str, two: str) -> Column:
-    """How many words two arrays have in common before the first difference."""
-    differs = F.array_position(F.zip_with(one, two, lambda a, b: a.eqNullSafe(b)), F.lit(False))
-    return F.when(differs > 0, differs - 1).otherwise(F.size(one)).cast("int")
+    return arrays.mapInPandas(cut, f"{schema}, start long, before binary, body binary, after binary")
+
+
+def _apart(text: bytes, at: int) -> bool:
+    """Whether one word ends and another begins at a place in a text."""
+    return at in (0, len(text)) or text[at - 1] in _BLANK or text[at] in _BLANK or any(0xE3 <= text[k] <= 0xE9 for k in (at, at - 3) if k >= 0)
+
+
+def _equal_bytes(one: bytes, two: bytes, ends: bool) -> int:
+    """How many bytes in whole words two texts have in common, at their ends or from the start."""
+    n = min(len(one), len(two))
+    a, b = (np.frombuffer(text[len(text) - n :] if ends else text[:n], np.uint8) for text in (one, two))
+    differs = np.flatnonzero(a != b)
+    if len(differs):
+        n = n - 1 - int(differs[-1]) if ends else int(differs[0])
+    while n:
+        places = [len(text) - n if ends else n for text in (one, two)]
+        edge = one[places[0]] if ends else one[n - 1]
+        if edge not in _BLANK and all(map(_apart, (one, two), places)):
+            break
+        n -= 1
+    return n
+
+
+def _compare(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """The copies whose words equal those of the original before them, grown on both sides."""
+    key, first = None, None
+    for batch in batches:
+        out = []
+        for row in batch.itertuples(index=False):
+            if not row.copy:
+                key, first = (row.source, row.of), row
+            elif (row.source, row.of) == key and (row.body == first.body or row.body.split() == first.body.split()):
+                head, tail = _equal_bytes(row.before, first.before, True), _equal_bytes(row.after, first.after, False)
+                more = [len(_words(np.frombuffer(text, np.uint8))[0]) for text in (row.before[len(row.before) - head :], row.after[:tail])]
+                out.append((row.id, row.row, row.start - head, row.start + len(row.body) + tail, row.low - more[0], row.high + more[1]))
+        yield pd.DataFrame(out, columns=["id", "row", "start", "end", "low", "high"])
+
+
+def _rows(docs: DataFrame, id_col: str, text_col: str, *columns: Column) -> DataFrame:
+    row = F.xxhash64(id_col, text_col).alias("row")
+    return docs.select(F.coalesce(F.col(id_col).cast("long"), F.lit(-1)).alias("id"), row, *columns)
 
 
 def repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", min_words: int = 30) -> DataFrame:
     """id, row and spans of every text that repeats passages of earlier ones.
 
-    `row` is the hash of id and text, and `spans` an array of (start, end) in characters, in
-    order. A span has at least `min_words` words (two or more), each in a run of over half as many words that
-    occurs in a row with a smaller id, or earlier in the same text. Rows that repeat both id and text
-    count as one.
+    `row` is the hash of id and text, and `spans` an array of (start, end) in UTF-8 bytes, in order. A span has at least
+    `min_words` words, all in passages that occur in a row with a smaller id, or earlier in the same text. A passage is
+    found if it holds a whole chunk: from 50 words on always, of 30 words in more than nine of ten cases. Rows that repeat
+    both id and text count as one. Null, empty and short texts have no spans.
     """
-    size = min_words // 2 + 1
-    row = F.xxhash64(id_col, text_col).alias("row")
-    rows = docs.select(F.coalesce(F.col(id_col).cast("long"), F.lit(-1)).alias("id"), row, F.col(text_col).alias("text"))
-    runs = stored(_runs(rows, size, min_words))
-    repeated = runs.select(F.explode("hash").alias("hash")).groupBy("hash").count().where("count > 1").select("hash")
-    places = runs.select("id", "row", F.explode(F.arrays_zip("hash", "at")).alias("run")).select("run.hash", "id", "row", "run.at")
-    places = places.where(_may_be_among(repeated, F.col("hash")))
-    # Within a text, a run that overlaps its first occurrence is no copy of it.
+    rows = _rows(docs.where(F.col(text_col).isNotNull()), id_col, text_col, F.col(text_col).cast("binary").alias("text"))
+    chunks = written(_chunks(rows))
+    repeated = chunks.groupBy("hash").count().where("count > 1").select("hash")
+    places = _flagged(chunks.withColumnsRenamed({"row": "_row", "hash": "row"}), repeated).where("may").drop("may")
+    later = _with_first(places.withColumnsRenamed({"row": "hash", "_row": "row"}))
+    # Within a text, a chunk that overlaps its first occurrence is no copy of it.
     elsewhere = (F.col("id") != F.col("first.id")) | (F.col("row") != F.col("first.row"))
-    later = _with_first(places).where(elsewhere | (F.col("at") - F.col("first.at") >= size))
+    copies = stored(_copies(later.where(elsewhere | (F.col("first.at") + F.col("high") - F.col("at") <= F.col("at"))), min_words))
 
-    # Overlapping runs that repeat overlapping runs of one text are one passage.
-    later = later.select(
-        "id", "row", "at", F.col("first.id").alias("from_id"), F.col("first.row").alias("from_row"),
-        (F.col("at") - F.col("first.at")).alias("shift"),
-    )
-    copy = ["id", "row", "from_id", "from_row", "shift"]
-    in_copy = Window.partitionBy("id", "row").orderBy("from_id", "from_row", "shift", "at")
-    same = F.lit(True)
-    for name in copy[2:]:
-        same &= F.col(name) == F.lag(name).over(in_copy)
-    begins = ~F.coalesce(same & (F.col("at") - F.lag("at").over(in_copy) <= size), F.lit(False))
-    copies = stored(
-        later.withColumn("begins", begins.cast("int"))
-        .withColumn("part", F.sum("begins").over(in_copy.rowsBetween(Window.unboundedPreceding, 0)))
-        .groupBy(*copy, "part")
-        .agg(F.min("at").alias("low"), (F.max("at") + size).alias("high"))
-        .select(
-            "id", "row", "low", "high", "from_id", "from_row",
-            (F.col("low") - F.col("shift")).alias("from_low"), (F.col("high") - F.col("shift")).alias("from_high"),
-        )
-    )
-    source = ["from_id", "from_row", "from_low", "from_high"]
-    key = F.xxhash64(*source)
-    part = F.when(key.isin(_common(copies, key)), F.pmod("row", F.lit(PARTS)).cast("int")).otherwise(0)
-    copies = copies.withColumn("of", part)
-    source.append("of")
-    originals = copies.select(*source).distinct()
-    wanted = copies.withColumn("copy", F.lit(1)).union(originals.select(*source[:4], *source, F.lit(0)))
-    # Where more words than this are equal, they hold another chosen run.
-    around = min_words - size + 1
-    texts = _passages(rows.where(_may_be_among(wanted.select("row"), F.col("row"))), wanted, around)
-    first = texts.where("copy = 0").dropDuplicates(source)
-    first = first.select(*source, *(F.col(c).alias(f"first_{c}") for c in ("digest", "before", "after")))
-    equal = texts.where("copy = 1").join(first, source).where("digest = first_digest")
-    equal = equal.withColumns({"head": _equal_words("before", "first_before"), "tail": _equal_words("after", "first_after")})
-    grown = equal.select(
-        "id", "row", (F.col("low") - F.col("head")).alias("low"), (F.col("high") + F.col("tail")).alias("high"),
-        F.element_at("starts", F.col("head") + 1).alias("start"), F.element_at("ends", F.col("tail") + 1).alias("end"),
-    )
+    source = F.xxhash64("from_id", "from_row", "from_low", "from_high")
+    part = F.when(source.isin(_common(copies, source)), F.pmod("row", F.lit(PARTS)).cast("int")).otherwise(0)
+    copies = copies.withColumns({"source": source, "of": part, "copy": F.lit(True)})
+    originals = copies.select("from_id", "from_row", "from_low", "from_high", "source", "of", F.lit(False)).distinct()
+    texts = _passages(rows, copies.select("id", "row", "low", "high", "source", "of", "copy").union(originals))
+    by_source = texts.repartition("source", "of").sortWithinPartitions("source", "of", "copy")
+    grown = by_source.mapInPandas(_compare, "id long, row long, start long, end long, low long, high long")
 
     # Passages that touch or overlap go as one.
     in_text = Window.partitionBy("id", "row").orderBy("low", "high")
@@ -230,31 +273,37 @@ def repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     return spans.groupBy("id", "row").agg(F.sort_array(F.collect_list(F.struct("start", "end"))).alias("spans"))
 
 
+def _without(texts: pd.Series, starts: pd.Series, ends: pd.Series) -> pd.Series:
+    """Texts without their spans; white space before a span goes with it."""
+    out = []
+    for text, low, high in zip(texts, starts, ends, strict=True):
+        if low is not None:
+            kept = [text[a:b].rstrip(_BLANK) for a, b in zip([0, *high[:-1]], low, strict=True)]
+            text = b"".join([*kept, text[high[-1] :]]).lstrip(_BLANK)
+        out.append(text)
+    return pd.Series(out, dtype=object)
+
+
 def drop_repeated_passages(
     docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", min_words: int = 30
 ) -> DataFrame:
     """`docs` without the passages of repeated_passages, and a new column `removed`.
 
-    `removed` is the number of characters taken out; rows
-    without a repeated passage keep their text as it is and have 0. A text that repeats others
-    from end to end becomes empty. White space before a removed passage goes with it. Null and
-    empty texts stay. A column named `removed` is replaced.
+    `removed` is the number of characters taken out; rows without a repeated passage keep their text as it is and have 0. A
+    text that repeats others from end to end becomes empty. White space before a removed passage goes with it. Null and
+    empty texts stay. A column named `removed` is replaced; the others stay, whatever their names. An empty table gives
+    an empty result.
     """
-    spans = stored(repeated_passages(docs, id_col, text_col, min_words)).toDF("_id", "_row", "_spans")
-    row = F.xxhash64(id_col, text_col)
-    touched = _may_be_among(spans.select("_row"), row)
-    docs = docs.withColumn("removed", F.lit(0)).withColumn("_touched", touched)
-    same = (F.coalesce(F.col(id_col).cast("long"), F.lit(-1)) == F.col("_id")) & (row == F.col("_row"))
-    joined = docs.where("_touched").join(spans, same, "left")
-    # Where spans overlap, the text goes on after the farthest end so far.
-    far = F.transform("_spans", lambda _, k: F.array_max(F.slice(F.col("_spans.end"), 1, k + 1)))
-    begins = F.concat(F.array(F.lit(0)), far)
-    ends = F.concat(F.col("_spans.start"), F.array(F.length(text_col)))
-    kept = F.zip_with(begins, ends, lambda a, b: F.substring(text_col, a + 1, F.greatest(b - a, F.lit(0))))
-    cut = F.array_join(F.transform(kept, lambda part: F.rtrim(part, F.lit(" \t\r\n"))), "")
-    removed = F.length(text_col) - F.aggregate(kept, F.lit(0), lambda n, part: n + F.length(part))
-    cut = F.ltrim(cut, F.lit(" \t\r\n"))
-    joined = joined.withColumn("removed", F.coalesce(removed, F.lit(0))).withColumn(
-        text_col, F.when(F.col("_spans").isNull(), F.col(text_col)).otherwise(cut)
-    )
-    return docs.where("not _touched").drop("_touched").unionByName(joined.drop("_touched", "_id", "_row", "_spans"))
+    spans = stored(repeated_passages(docs, id_col, text_col, min_words))
+    rows = _flagged(_rows(docs, id_col, text_col, F.struct("*").alias("doc")), spans.select("row"))
+    joined = rows.where("may").join(spans, ["id", "row"], "left")
+    text = F.col("doc")[text_col]
+    cut = F.pandas_udf(_without, "binary")(text.cast("binary"), F.col("spans.start"), F.col("spans.end")).cast("string")
+
+    def columns(text: Column, removed: Column) -> list[Column]:
+        kept = [(text if name == text_col else F.col("doc")[name]).alias(name) for name in docs.columns if name != "removed"]
+        return [*kept, removed.cast("int").alias("removed")]
+
+    removed = F.coalesce(F.length(text) - F.length("cut"), F.lit(0))
+    touched = joined.select("doc", cut.alias("cut")).select(columns(F.col("cut"), removed))
+    return rows.where("not may").select(columns(text, F.lit(0))).union(touched)
