@@ -240,7 +240,7 @@ def repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
 
     `row` is the hash of id and text, and `spans` an array of (start, end) in UTF-8 bytes, in order. A span has at least
     `min_words` words, all in passages that occur in a row with a smaller id, or earlier in the same text. A passage is
-    found if it holds a whole chunk: from 50 words on always, of 30 words in more than nine of ten cases. Rows that repeat
+    found if it holds a whole chunk, as 999 of 1,000 passages of 50 words do, and four of five of 30 words. Rows that repeat
     both id and text count as one. Null, empty and short texts have no spans.
     """
     rows = _rows(docs.where(F.col(text_col).isNotNull()), id_col, text_col, F.col(text_col).cast("binary").alias("text"))
