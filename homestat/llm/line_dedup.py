@@ -10,6 +10,7 @@ their words are equal, the passage grows on both sides until the texts differ, a
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator
 
 import numpy as np
@@ -37,6 +38,8 @@ SLICE = 1 << 18
 _STOPS = np.zeros(256, bool)
 _STOPS[list(b".!?")] = True
 _BLANK = b" \t\r\n\v\f"
+#: First bytes of kana and Chinese characters, which are words of their own.
+_ALONE = re.compile(rb"[\xe3-\xe9]")
 
 
 def _words(data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -58,10 +61,15 @@ def _lowest(values: np.ndarray, width: int) -> np.ndarray:
     return np.minimum(values[: len(values) - rest], values[rest:])
 
 
-def _chosen(values: np.ndarray, width: int) -> np.ndarray:
-    """Whether each value is the lowest of some `width` neighbours without a zero; zeros keep texts apart."""
+def _chosen(values: np.ndarray, width: int, step: int) -> np.ndarray:
+    """Whether each value is the lowest of some `width` neighbours without a zero; zeros keep texts apart.
+
+    Of equal values in a row, every `step`-th counts, so that a word said a thousand times is not as many lines.
+    """
     lowest = _lowest(np.pad(values, width), width)
-    return (values == ~_lowest(~lowest, width)[1:-1]) & (values > 0)
+    begins = np.flatnonzero(np.append(True, values[1:] != values[:-1])[: len(values)])
+    run = np.arange(len(values)) - np.repeat(begins, np.diff(np.append(begins, len(values))))
+    return (values == ~_lowest(~lowest, width)[1:-1]) & (values > 0) & (run % step == 0)
 
 
 def line_chunks(texts: list[bytes]) -> tuple[np.ndarray, ...]:
@@ -78,12 +86,12 @@ def line_chunks(texts: list[bytes]) -> tuple[np.ndarray, ...]:
 
     apart, place = np.zeros(len(words) + len(texts), np.uint64), np.arange(len(words)) + text
     apart[place] = np.where(_STOPS[data[ends - 1]], words >> np.uint64(8), words)
-    edges = np.union1d(np.append(first, len(words)), np.flatnonzero(_chosen(apart, LINE_WORDS)[place]) + 1)
+    edges = np.union1d(np.append(first, len(words)), np.flatnonzero(_chosen(apart, LINE_WORDS, LINE_WORDS)[place]) + 1)
     lines, of = span_hashes(prefix_sums(words), edges[:-1], edges[1:]), text[edges[:-1]]
     at = np.arange(max(len(lines) - CHUNK_LINES + 1, 0))
     chunks = span_hashes(prefix_sums(lines), at, at + CHUNK_LINES)
     chunks[of[at] != of[at + CHUNK_LINES - 1]] = 0
-    kept = np.flatnonzero(_chosen(chunks, CHOICE))
+    kept = np.flatnonzero(_chosen(chunks, CHOICE, CHUNK_LINES))
 
     of, begin, size = of[kept], np.zeros(len(texts), np.int64), np.bincount(text, minlength=len(texts))
     begin[text[first]] = first
@@ -194,39 +202,49 @@ def _passages(rows: DataFrame, wanted: DataFrame) -> DataFrame:
     return arrays.mapInPandas(cut, f"{schema}, start long, before binary, body binary, after binary")
 
 
-def _apart(text: bytes, at: int) -> bool:
-    """Whether one word ends and another begins at a place in a text."""
-    return at in (0, len(text)) or text[at - 1] in _BLANK or text[at] in _BLANK or any(0xE3 <= text[k] <= 0xE9 for k in (at, at - 3) if k >= 0)
+def _split(text: bytes) -> list[bytes]:
+    """The words of a text."""
+    if not _ALONE.search(text):
+        return text.split()
+    return [text[a:b] for a, b in zip(*_words(np.frombuffer(text, np.uint8)), strict=True)]
 
 
-def _equal_bytes(one: bytes, two: bytes, ends: bool) -> int:
-    """How many bytes in whole words two texts have in common, at their ends or from the start."""
-    n = min(len(one), len(two))
-    a, b = (np.frombuffer(text[len(text) - n :] if ends else text[:n], np.uint8) for text in (one, two))
-    differs = np.flatnonzero(a != b)
-    if len(differs):
-        n = n - 1 - int(differs[-1]) if ends else int(differs[0])
-    while n:
-        places = [len(text) - n if ends else n for text in (one, two)]
-        edge = one[places[0]] if ends else one[n - 1]
-        if edge not in _BLANK and all(map(_apart, (one, two), places)):
+def _equal_words(one: list[bytes], two: list[bytes]) -> int:
+    """How many words two texts have in common before the first difference."""
+    n = 0
+    for a, b in zip(one, two, strict=False):
+        if a != b:
             break
-        n -= 1
+        n += 1
     return n
 
 
+def _place(text: bytes, words: list[bytes], n: int) -> int:
+    """The first byte after `n` of the words of a text."""
+    at = 0
+    for word in words[:n]:
+        at = text.index(word, at) + len(word)
+    return at
+
+
 def _compare(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     """The copies whose words equal those of the original before them, grown on both sides."""
     key, first = None, None
+    columns = ["source", "of", "copy", "id", "row", "start", "low", "high", "before", "body", "after"]
     for batch in batches:
         out = []
-        for row in batch.itertuples(index=False):
-            if not row.copy:
-                key, first = (row.source, row.of), row
-            elif (row.source, row.of) == key and (row.body == first.body or row.body.split() == first.body.split()):
-                head, tail = _equal_bytes(row.before, first.before, True), _equal_bytes(row.after, first.after, False)
-                more = [len(_words(np.frombuffer(text, np.uint8))[0]) for text in (row.before[len(row.before) - head :], row.after[:tail])]
-                out.append((row.id, row.row, row.start - head, row.start + len(row.body) + tail, row.low - more[0], row.high + more[1]))
+        for source, of, copy, name, row, start, low, high, before, body, after in zip(*(batch[c].tolist() for c in columns), strict=True):
+            if not copy:
+                key, first = (source, of), (_split(before)[::-1], body, _split(after))
+            elif (source, of) == key and (body == first[1] or body.split() == first[1].split()):
+                words = _split(before), _split(after)
+                head, tail = _equal_words(words[0][::-1], first[0]), _equal_words(words[1], first[2])
+                end = start + len(body) + _place(after, words[1], tail)
+                if head:
+                    kept = len(words[0]) - head
+                    skipped = _place(before, words[0], kept)
+                    start -= len(before) - before.index(words[0][kept], skipped)
+                out.append((name, row, start, end, low - head, high + tail))
         yield pd.DataFrame(out, columns=["id", "row", "start", "end", "low", "high"])
 
 
