@@ -5,12 +5,14 @@ number of tags in it. The ratio of text to tags is smoothed over neighbouring li
 above the threshold are taken for content. They tell which element holds the article. Of that
 element everything is kept, short lines as well, but for parts that name themselves as something
 else: menus, notices, adverts, forms, comments and the like. A name does not count where the element
-holds the article itself, as a layout wrapper named after its sidebar does.
+holds the article itself, as a layout wrapper named after its sidebar or a form around the whole page does,
+nor for links and spans inside a sentence.
 """
 
 from __future__ import annotations
 
 import re
+from collections import Counter
 from html.parser import HTMLParser
 
 import numpy as np
@@ -21,7 +23,7 @@ from pyspark.sql import functions as F
 VOID = set("area base br col embed hr img input link meta param source track wbr".split())
 INLINE = set("a abbr acronym b bdi bdo big cite code data del dfn em font i ins kbd label mark q s samp small span strike strong sub sup time tt u var img wbr br".split())
 #: Elements without article text, and words in class, id or role that say the same of any element.
-SKIPPED = set("script style noscript template nav aside footer form button select textarea dialog iframe object svg canvas head menu".split())
+SKIPPED = set("script style noscript template nav aside footer button select textarea dialog iframe object svg canvas head menu".split())
 SKIPPED_NAMES = set(
     "ad ads advert adverts advertisement advertising sponsor sponsored promo promotion banner nav navbar navigation menu "
     "breadcrumb breadcrumbs sidebar footer masthead complementary contentinfo cookie cookies consent gdpr notice notices alert "
@@ -29,39 +31,44 @@ SKIPPED_NAMES = set(
     "comment comments disqus replies respond pagination pager toolbar widget widgets search skip hidden".split()
 )
 HEADERS = {"header"}
+#: Blocks of running text. Elsewhere, a line that is nothing but links or spans named as something else is dropped.
+PROSE = set("p h1 h2 h3 h4 h5 h6 blockquote pre td dd figcaption".split())
 ARTICLE = {"article", "main"}
 _NAME = re.compile(r"[A-Za-z]+")
 
 
+KEPT, ASIDE, LEFT_OUT = range(3)
+
+
 class _Lines(HTMLParser):
-    """Collects (text, tags, path) per block; path holds the numbers of the open elements."""
+    """Collects (text, tags, block) per line; blocks are numbered in page order, and `parents` leads out of each."""
 
     def __init__(self):
         super().__init__(convert_charrefs=True)
-        self.open: list[tuple[str, int, bool]] = [("", 0, False)]
-        self.lines: list[tuple[str, int, tuple[int, ...]]] = []
+        self.open: list[tuple[str, int, int]] = [("", 0, KEPT)]
+        self.open_tags = Counter()
+        self.lines: list[tuple[str, int, int]] = []
         self.parts: list[str] = []
-        self.tags, self.elements = 1, 0
-        self.names = {0: ""}
-        self.aside: set[int] = set()  # blocks whose class, id or role has a word of SKIPPED_NAMES
-        self.articles: list[tuple[int, ...]] = []  # each article or main element after those around it
+        self.tags, self.plain = 1, False
+        self.names, self.parents = [""], [0]
+        self.aside: set[int] = set()  # forms, and blocks whose class, id or role has a word of SKIPPED_NAMES
+        self.articles: set[int] = set()
 
     def _end_line(self) -> None:
-        text = " ".join("".join(self.parts).split())
-        if text:
-            self.lines.append((text, self.tags, tuple(number for name, number, _ in self.open if name not in INLINE)))
+        text, block = " ".join("".join(self.parts).split()), self.open[-1][1]
+        if text and (self.plain or self.names[block] in PROSE):
+            self.lines.append((text, self.tags, block))
             self.tags = 1
-        self.parts = []
+        self.parts, self.plain = [], False
 
-    def _skips(self, tag: str, attributes: list[tuple[str, str | None]]) -> bool:
+    def _skips(self, tag: str, attributes: list[tuple[str, str | None]]) -> int:
         if tag in ("html", "body", *ARTICLE):
-            return False
-        if tag in SKIPPED or tag in HEADERS and not any(name in ARTICLE for name, _, _ in self.open):
-            return True
-        for key, value in attributes:
-            if key in ("hidden",) or key == "aria-hidden" and value == "true":
-                return True
-        return tag in INLINE and self._named_aside(attributes)
+            return KEPT
+        if tag in SKIPPED or tag in HEADERS and not any(self.open_tags[name] for name in ARTICLE):
+            return LEFT_OUT
+        if any(key == "hidden" or key == "aria-hidden" and value == "true" for key, value in attributes):
+            return LEFT_OUT
+        return ASIDE if tag in INLINE and self._named_aside(attributes) else KEPT
 
     @staticmethod
     def _named_aside(attributes: list[tuple[str, str | None]]) -> bool:
@@ -81,18 +88,26 @@ class _Lines(HTMLParser):
                 return
             if tag == "p":
                 self._close("p", {"article", "main", "div", "section", "td", "li", "blockquote", "body"})
-        self.elements += 1
-        self.names[self.elements] = tag
-        if tag not in INLINE and tag not in ("html", "body") and self._named_aside(attrs):
-            if tag not in ARTICLE:
-                self.aside.add(self.elements)
-        elif tag in ARTICLE and not self.open[-1][2]:
-            self.articles.append((*(number for _, number, _ in self.open), self.elements))
-        self.open.append((tag, self.elements, self.open[-1][2] or self._skips(tag, attrs)))
+        block, skips = self.open[-1][1:]
+        own = self._skips(tag, attrs)
+        if tag not in INLINE:
+            self.parents.append(block)
+            self.names.append(tag)
+            block = len(self.names) - 1
+            if tag == "form" or tag not in ("html", "body") and self._named_aside(attrs):
+                if tag not in ARTICLE:
+                    self.aside.add(block)
+            elif tag in ARTICLE and skips < LEFT_OUT:
+                self.articles.add(block)
+        self.open.append((tag, block, max(skips, own)))
+        self.open_tags[tag] += 1
 
     def _close(self, tag: str, within: set[str] = frozenset()) -> None:
+        if not self.open_tags[tag]:
+            return
         for k in range(len(self.open) - 1, 0, -1):
             if self.open[k][0] == tag:
+                self.open_tags.subtract(name for name, _, _ in self.open[k:])
                 del self.open[k:]
                 return
             if self.open[k][0] in within:
@@ -109,8 +124,24 @@ class _Lines(HTMLParser):
         self._close(tag)
 
     def handle_data(self, data):
-        if not self.open[-1][2]:
+        skips = self.open[-1][2]
+        if skips < LEFT_OUT:
             self.parts.append(data)
+            self.plain |= skips == KEPT and not data.isspace()
+
+    def sums(self, values: dict[int, float]) -> list[float]:
+        """For each block the sum of the values of all blocks in it, itself included."""
+        total = [values.get(block, 0) for block in range(len(self.parents))]
+        for block in range(len(total) - 1, 0, -1):
+            total[self.parents[block]] += total[block]
+        return total
+
+    def around(self, blocks: set[int]) -> list[int]:
+        """How many of `blocks` each block lies in, itself included."""
+        count = [0]
+        for block in range(1, len(self.parents)):
+            count.append(count[self.parents[block]] + (block in blocks))
+        return count
 
 
 def _smooth(values: np.ndarray, sigma: float = 1.0) -> np.ndarray:
@@ -120,33 +151,39 @@ def _smooth(values: np.ndarray, sigma: float = 1.0) -> np.ndarray:
     return np.convolve(padded, weights / weights.sum(), "valid")
 
 
-def _content(lines: list[tuple[str, int, tuple[int, ...]]]) -> tuple[np.ndarray, np.ndarray]:
+def _content(lines: list[tuple[str, int, int]]) -> tuple[np.ndarray, np.ndarray]:
     """The length of each line, and whether its smoothed ratio of text to tags is that of content."""
     lengths = np.array([len(text) for text, _, _ in lines], float)
     ratios = _smooth(lengths / [tags for _, tags, _ in lines])
     return lengths, ratios >= min(ratios.std(), ratios.max())
 
 
-def _without_asides(parser: _Lines) -> list[tuple[str, int, tuple[int, ...]]]:
-    """The lines outside elements named as something else, but for those that hold the article."""
+def _held(parser: _Lines, lines: list[tuple[str, int, int]], lengths: np.ndarray) -> list[float]:
+    """The length of the lines in each block."""
+    own: dict[int, float] = {}
+    for (_, _, block), length in zip(lines, lengths.tolist(), strict=True):
+        own[block] = own.get(block, 0) + length
+    return parser.sums(own)
+
+
+def _without_asides(parser: _Lines) -> list[tuple[str, int, int]]:
+    """The lines outside forms and blocks named as something else, but for those that hold the article."""
     if not parser.lines or not parser.aside:
         return parser.lines
     lengths, content = _content(parser.lines)
-    held, filled, above = dict.fromkeys(parser.aside, 0.0), set(), {}
-    for (_, _, path), length in zip(parser.lines, lengths * content, strict=True):
-        filled.update(path)
-        for element in parser.aside.intersection(path):
-            held[element] += length
-            above[element] = path
-    # Articles outside all such elements are the page's own; those inside may be comments or teasers.
-    free = {path[-1] for path in parser.articles if parser.aside.isdisjoint(path)} & filled
-    around = set() if free else parser.aside.intersection(set().union(*parser.articles))
-    half = (lengths * content).sum() / 2
-    most = {e for e in parser.aside if held[e] > half and free.issubset(above[e])}
-    dropped, lines, tags = parser.aside - around - most, [], 0
-    for text, own, path in parser.lines:
-        if dropped.isdisjoint(path):
-            lines.append((text, own + tags, path))
+    filled, held = _held(parser, parser.lines, lengths), _held(parser, parser.lines, lengths * content)
+    # Articles outside all such blocks are the page's own; those inside may be comments or teasers.
+    in_aside = parser.around(parser.aside)
+    free = {article for article in parser.articles if not in_aside[article] and filled[article]}
+    articles, in_free = parser.sums(dict.fromkeys(parser.articles, 1)), parser.around(free)
+    kept = {
+        e for e in parser.aside
+        if articles[e] and not free or held[e] > held[0] / 2 and in_free[e] == len(free)
+    }
+    dropped, lines, tags = parser.around(parser.aside - kept), [], 0
+    for text, own, block in parser.lines:
+        if not dropped[block]:
+            lines.append((text, own + tags, block))
             tags = 0
         else:
             tags += own - 1
@@ -163,15 +200,13 @@ def main_text(html: str | None) -> str:
     if not lines:
         return ""
     lengths, content = _content(lines)
-    held: dict[int, float] = {}
-    for (_, _, path), length, chosen in zip(lines, lengths, content, strict=True):
-        for element in path if chosen else ():
-            held[element] = held.get(element, 0) + length
+    held = _held(parser, lines, lengths * content)
     # An element named as the article wins; else the innermost one with all of the content.
-    named = [e for e in held if parser.names[e] in ARTICLE]
-    whole = [e for e in held if held[e] == held[0] and parser.names[e] not in ("p", "pre", "h1", "h2", "h3", "li")]
+    named = [e for e, name in enumerate(parser.names) if name in ARTICLE and held[e]]
+    whole = [e for e, name in enumerate(parser.names) if held[e] == held[0] and name not in ("p", "pre", "h1", "h2", "h3", "li")]
     article = max(named, key=lambda e: (held[e], e)) if named else max(whole)
-    return "\n".join(text for text, _, path in lines if article in path)
+    inside = parser.around({article})
+    return "\n".join(text for text, _, block in lines if not article or inside[block])
 
 
 def extract_main_text(pages: DataFrame, html_col: str = "html", text_col: str = "text") -> DataFrame:

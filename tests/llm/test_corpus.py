@@ -140,6 +140,35 @@ def test_repeated_passage_without_line_ends_goes_whole(spark):
     assert got == [texts[0], texts[1].replace(f" {passage}", "").replace(f" {short}", ""), texts[2], "うえ"]
 
 
+def test_repeated_passages_equal_brute_force(spark):
+    draw, texts = random.Random(6), []
+    passages = [prose(100 + k, draw.randint(120, 200)) for k in range(6)]
+    for k in range(40):
+        inner = draw.sample(passages, draw.randrange(3))
+        if inner and k % 5 == 0:  # a changed word splits the passage
+            words = inner[0].split(" ")
+            inner[0] = " ".join([*words[:60], "changed", *words[60:]])
+        parts = [prose(200 + 3 * k, 45), *(x for n, passage in enumerate(inner) for x in (passage, prose(900 + 3 * k + n, 20)))]
+        texts.append(" ".join(parts))
+    texts += ["la " * 500, "buy now " * 300]
+
+    seen, want = set(), []
+    for text in texts:
+        words, gone, own = text.split(), set(), set()
+        for k in range(len(words) - 29):
+            run = tuple(words[k : k + 30])
+            gone.update(range(k, k + 30) if run in seen else ())
+            own.add(run)
+        seen |= own
+        want.append(" ".join(w for k, w in enumerate(words) if k not in gone))
+    table = spark.createDataFrame([(k, t, k, k) for k, t in enumerate(texts)], "doc_id long, text string, id long, spans long")
+    got = line_dedup.drop_repeated_passages(table).orderBy("doc_id").collect()
+    assert [" ".join(r.text.split()) for r in got[:40]] == want[:40]
+    # Text that repeats itself keeps its beginning.
+    assert all(0 < len(r.text) < 400 and texts[r.doc_id].startswith(r.text) for r in got[40:])
+    assert [(r.id, r.spans) for r in got] == [(k, k) for k in range(42)]
+
+
 def test_places_of_a_common_run_are_met_in_many_tasks(spark):
     rows = spark.range(4000).select(F.lit(5).cast("long").alias("hash"), "id", F.xxhash64("id").alias("row"), F.lit(0).alias("at"))
     settings = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.enabled": "false"}
@@ -194,6 +223,19 @@ def test_main_text_keeps_title_and_lead_beside_the_longest_part():
     assert html_text.main_text(page) == "\n".join(["Title", prose(9, 40), *(prose(k, 60) for k in range(6))])
 
 
+def test_main_text_inside_a_form_and_of_named_inline_elements():
+    story = "".join(f"<p>{prose(k, 40)}</p>" for k in range(3))
+    login = "<form><p>Name</p><input></form>"
+    page = f"<body><form id='aspnet'><nav>Menu</nav><article><h1>Title</h1>{story}{login}</article></form></body>"
+    assert html_text.main_text(page) == "\n".join(["Title", *(prose(k, 40) for k in range(3))])
+    sentence = "The <a class='search-link'>central bank</a> raised <span class='share-price'>prices</span>"
+    assert html_text.main_text(f"<article><p>{sentence}</p><a class='share'>Share</a></article>") == "The central bank raised prices"
+
+
+def test_main_text_of_many_unclosed_elements():
+    assert html_text.main_text("<div>word " * 20_000) == "\n".join(["word"] * 20_000)
+
+
 def test_url_verdicts(spark):
     urls = ["http://WWW.Example.com/en/a?q", "http://a.example.com/en/", "http://x.net/es/1", "http://free-pills.org/", "http://essex.org", None, "x"]
     rows = url_filter.judge_urls(spark.createDataFrame([(u,) for u in urls], "url string")).collect()
