@@ -16,7 +16,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 WORD = r"[^\x20\x09-\x0D]+"
-KEY_RANGES = 4096
+#: Ranges of the key for each time it doubles. Whatever the weights are, an exponential key falls
+#: into any one of them for at most one document in 4,000.
+RANGES_PER_DOUBLING = 1024
 
 
 def word_count(text: Column) -> Column:
@@ -57,12 +59,24 @@ def source_targets(sizes: DataFrame, weights: Sequence[float], most: float) -> D
     )
 
 
-def _measured(docs: DataFrame, id_col: str, text_col: str, source_col: str, quality: Column | None, seed: int) -> DataFrame:
-    """`docs` with one more column, `mix`: source, size, key and id of each row."""
+def _key_range(key: Column) -> Column:
+    return F.floor(F.log2(key) * RANGES_PER_DOUBLING).cast("int")
+
+
+def _unused(name: str, docs: DataFrame) -> str:
+    """`name`, made longer until no column of `docs` has it."""
+    taken = {column.lower() for column in docs.columns}
+    while name in taken:
+        name += "_"
+    return name
+
+
+def _measured(docs: DataFrame, id_col: str, text_col: str, source_col: str, quality: Column | None, seed: int, mix_col: str) -> DataFrame:
+    """`docs` with one more column, `mix_col`: source, size, key and id of each row."""
     unit = (F.pmod(F.xxhash64(F.lit(seed), id_col), F.lit(1 << 52)) + 0.5) / float(1 << 52)
     weight = letter_share(F.col(text_col)) if quality is None else quality
     return docs.withColumn(
-        "mix",
+        mix_col,
         F.struct(
             F.col(source_col).alias("source"), word_count(F.col(text_col)).alias("size"),
             (-F.log(unit) / weight).alias("key"), F.col(id_col).alias("id"),
@@ -79,8 +93,9 @@ def mix_sources(
     most: float = 3,
     quality: Column | None = None,
     seed: int = 1,
+    mix_col: str = "mix",
 ) -> DataFrame:
-    """`docs` with a struct column `mix`: size, source_size, target and copies of each row.
+    """`docs` with a struct column `mix_col`: size, source_size, target and copies of each row.
 
     size is the number of words of the text, source_size that of its source and target the words
     that the mix wants from the source (see source_targets). copies says how often the mix takes
@@ -89,11 +104,11 @@ def mix_sources(
 
     A null source is a source of its own. Null, empty and blank texts have size 0. Rows that
     repeat an id draw one key. The keys come from the id and the seed, so reruns agree. A column
-    named `mix` is replaced. An empty table gives an empty result.
+    named `mix_col` is replaced. An empty table gives an empty result.
     """
-    measured = _measured(docs, id_col, text_col, source_col, quality, seed)
-    rows = measured.select("mix.*")
-    key_range = F.floor((1 - F.exp(-F.col("key"))) * KEY_RANGES).cast("int")
+    measured = _measured(docs, id_col, text_col, source_col, quality, seed, mix_col)
+    rows = measured.select(f"{mix_col}.*")
+    key_range = _key_range(F.col("key"))
     ranges = rows.groupBy("source", key_range.alias("range")).agg(F.sum("size").alias("words"))
     so_far = Window.partitionBy("source").orderBy("range")
     ranges = ranges.withColumn("before", F.sum("words").over(so_far) - F.col("words"))
@@ -116,20 +131,22 @@ def mix_sources(
         .groupBy("s", "range")
         .agg(F.max(F.when(F.col("middle") <= F.col("room"), F.struct("key", "id"))).alias("last"))
     )
-    plan = targets.join(last, F.col("source").eqNullSafe(F.col("s")), "left").select(
-        F.struct("source", "source_size", "target", "epochs", "range", "last").alias("plan")
+    plan_col = _unused("plan", measured)
+    plans = targets.join(last, F.col("source").eqNullSafe(F.col("s")), "left").select(
+        F.struct("source", "source_size", "target", "epochs", "range", "last").alias(plan_col)
     )
-    own = F.floor((1 - F.exp(-F.col("mix.key"))) * KEY_RANGES).cast("int")
-    sampled = (own < F.col("plan.range")) | (F.struct("mix.key", "mix.id") <= F.col("plan.last"))
-    copies = F.col("plan.epochs") + F.coalesce(sampled, F.lit(False)).cast("int")
+    own, plan = (lambda field, of=of: F.col(f"{of}.{field}") for of in (mix_col, plan_col))
+    sampled = (_key_range(own("key")) < plan("range")) | (F.struct(own("key"), own("id")) <= plan("last"))
+    copies = plan("epochs") + F.coalesce(sampled, F.lit(False)).cast("int")
     return (
-        measured.join(plan, F.col("mix.source").eqNullSafe(F.col("plan.source")))
-        .withColumn("mix", F.struct("mix.size", "plan.source_size", "plan.target", copies.alias("copies")))
-        .drop("plan")
+        measured.join(plans, own("source").eqNullSafe(plan("source")))
+        .withColumn(mix_col, F.struct(own("size"), plan("source_size"), plan("target"), copies.alias("copies")))
+        .drop(plan_col)
     )
 
 
 def mixed_documents(docs: DataFrame, **how) -> DataFrame:
     """The rows of the mix with the columns of `docs`; a row taken twice stands there twice."""
-    mixed = mix_sources(docs, **how).withColumn("mix", F.explode(F.array_repeat(F.lit(1), F.col("mix.copies"))))
-    return mixed.select(*docs.columns)
+    mix_col = _unused("mix", docs)
+    mixed = mix_sources(docs, mix_col=mix_col, **how)
+    return mixed.withColumn(mix_col, F.explode(F.array_repeat(F.lit(1), F.col(f"{mix_col}.copies")))).select(*docs.columns)

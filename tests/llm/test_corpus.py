@@ -74,6 +74,35 @@ def test_mix_meets_targets(spark, docs):
     assert mixing.mixed_documents(docs.limit(0)).columns == docs.columns
 
 
+def test_mix_keeps_columns_with_the_names_it_uses(spark):
+    rows = [(i, "a b c", "s", f"p{i}", f"m{i}") for i in range(9)]
+    table = spark.createDataFrame(rows, "doc_id long, text string, source string, plan string, Mix string")
+    assert sorted(map(tuple, mixing.mixed_documents(table).collect())) == rows
+
+
+def test_no_key_range_is_crowded(spark):
+    for weight in (0.1, 1.0, 30.0):
+        keys = spark.range(200_000).select((-F.log((F.pmod(F.xxhash64("id"), F.lit(1 << 50)) + 0.5) / (1 << 50)) / weight).alias("key"))
+        most = keys.groupBy(mixing._key_range(F.col("key"))).count().agg(F.max("count")).first()[0]
+        assert most < 200_000 / 1500  # 50 on average in the fullest one
+
+
+def test_mix_targets_equal_filling_step_by_step(spark):
+    sizes = [("a", 10), ("b", 4000), ("c", 300), ("d", 7), ("e", 900), (None, 50)]
+    weights, left, want = dict(zip("abcde", (5, 2, 1, 5, 2))) | {None: 1}, sum(n for _, n in sizes), {}
+    while True:
+        rest = [(s, n) for s, n in sizes if s not in want]
+        level = left / sum(weights[s] for s, _ in rest)
+        full = [(s, 3 * n) for s, n in rest if weights[s] * level > 3 * n]
+        if not full:
+            want |= {s: weights[s] * level for s, _ in rest}
+            break
+        want |= dict(full)
+        left -= sum(n for _, n in full)
+    got = mixing.source_targets(spark.createDataFrame(sizes, "source string, source_size long"), (5, 2, 1), 3).collect()
+    assert {r.source: r.target for r in got} == pytest.approx(want)
+
+
 def test_packing_is_gapless_and_whole(spark, docs):
     got = packing.pack_documents(docs, capacity=64).toPandas().sort_values(["sequence_id", "offset"])
     before = got.groupby("sequence_id")["length"].cumsum() - got["length"]
