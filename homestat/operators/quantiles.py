@@ -49,7 +49,7 @@ def value_counts(df: DataFrame, keys: Sequence[str], measures: Mapping[str, Colu
     return long.groupBy("__g", "__m", "__v").agg(F.count(F.lit(1)).alias("__c"))
 
 
-def _magnitude(value: Column) -> Column:
+def magnitude(value: Column) -> Column:
     """A bucket number that never falls as the value rises; infinities have their own."""
     size = F.abs(value)
     level = F.when(size == float("inf"), F.lit(2 * LOWEST_EXPONENT * BUCKETS_PER_DOUBLING)).otherwise(
@@ -80,7 +80,7 @@ def quantiles_of_counts(counts: DataFrame, probs: Sequence[float]) -> DataFrame:
     """``(__g, __m, __p, __q)`` from the value counts that ``value_counts`` returns."""
     probs = [float(p) for p in probs]
     group = ["__g", "__m"]
-    valued = counts.withColumn("__bucket", _magnitude(F.col("__v")))
+    valued = counts.withColumn("__bucket", magnitude(F.col("__v")))
 
     def position(p: float) -> Column:
         return (F.col("__n") - 1) * F.lit(p)

@@ -1,4 +1,4 @@
-"""Following the market: price trends, supply against demand, current sales and comparable sales."""
+"""Following the market: price trends, supply against demand, current sales, listing histories and comparable sales."""
 
 from __future__ import annotations
 
@@ -8,11 +8,13 @@ from pyspark.sql.window import Window
 
 from homestat.functions.arith import safe_divide
 from homestat.operators.metrics import sale_metrics
-from homestat.operators.prepare import coerce_dates, coerce_numeric
+from homestat.operators.prepare import coerce_dates, coerce_numeric, residential_filter
+from homestat.operators.quantiles import quantiles_of_counts
 from homestat.operators.segments import segment_summary
 from homestat.plans import stages
+from homestat.plans.outliers import raw_to_analysis_dataset
 from homestat.schema import DATE_COLUMNS, FEATURE_NUMERIC
-from homestat.sources.manifest import DEFAULT_AS_OF
+from homestat.sources.manifest import DEFAULT_AS_OF, FILE_MONTH
 
 COUNTY_MONTH = ["CountyOrParish", "year_month"]
 
@@ -66,7 +68,7 @@ def latest_reports(reports: DataFrame) -> DataFrame:
     columns = [c for c in reports.columns if c != "source_file"]
     identified = F.col("ListingKey").isNotNull() & F.col("PurchaseContractDate").isNotNull()
     recency = F.struct(
-        F.regexp_extract("source_file", "[0-9]{6}", 0), "ContractStatusChangeDate", "CloseDate", "ClosePrice"
+        F.regexp_extract("source_file", FILE_MONTH, 0), "ContractStatusChangeDate", "CloseDate", "ClosePrice"
     )
     # max_by combines before the shuffle, so a sale reported very often stays cheap.
     known = reports.where(identified).groupBy(
@@ -82,6 +84,45 @@ def current_sales(spark: SparkSession, data_dir: str, as_of: str = DEFAULT_AS_OF
     return latest_reports(coerce_numeric(coerce_dates(rows, DATE_COLUMNS), ["ClosePrice"]))
 
 
+def histories_of(listings: DataFrame, sales: DataFrame) -> DataFrame:
+    """One row per listing key: its months on offer, first and last price, price cuts and latest sale.
+
+    ``listings`` has a row for every monthly file that a listing stands in, with ``source_file``
+    and prices as numbers; ``sales`` has one row per sale. Rows of one key and month count
+    once, with the highest prices. A price cut is a price below the last known one, the
+    first being the original price. Rows without a key are left out.
+    """
+    month = F.regexp_extract("source_file", FILE_MONTH, 0).alias("month")
+    monthly = listings.where("ListingKey is not null").groupBy("ListingKey", month).agg(
+        F.max("OriginalListPrice").alias("original"), F.max("ListPrice").alias("price")
+    )
+    # At most one entry per monthly file.
+    offered = monthly.groupBy("ListingKey").agg(F.sort_array(F.collect_list(F.struct("month", "original", "price"))).alias("months"))
+    original = F.get(F.array_compact("months.original"), F.lit(0))
+    offered = offered.withColumn("prices", F.array_compact(F.concat(F.array(original), F.col("months.price"))))
+    is_cut = lambda price, i: (i > 0) & (price < F.get("prices", i - 1))
+    offered = offered.select(
+        "ListingKey", F.element_at("months.month", 1).alias("first_month"), F.element_at("months.month", -1).alias("last_month"),
+        original.alias("original_price"), F.get(F.reverse(F.array_compact("months.price")), F.lit(0)).alias("last_price"),
+        F.size(F.filter("prices", is_cut)).cast("long").alias("price_cuts"),
+    )
+    sold = sales.where("ListingKey is not null").groupBy("ListingKey").agg(
+        F.count(F.lit(1)).alias("sales"), F.max(F.struct("CloseDate", "ClosePrice")).alias("latest")
+    )
+    return offered.join(sold, "ListingKey", "full").select(
+        *offered.columns, F.coalesce("sales", F.lit(0)).cast("long").alias("sales"),
+        F.col("latest.CloseDate").alias("close_date"), F.col("latest.ClosePrice").alias("close_price"),
+    )
+
+
+def listing_histories(spark: SparkSession, data_dir: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
+    """Every home on offer through both feeds, from first asking price over price cuts to its sale."""
+    listings = residential_filter(stages.listing_scan(spark, data_dir, as_of, "enrich"))
+    sales = residential_filter(stages.sold_scan(spark, data_dir, as_of, "enrich"))
+    sales = coerce_numeric(coerce_dates(sales.select("source_file", "ListingKey", *DATE_COLUMNS, "ClosePrice"), DATE_COLUMNS), ["ClosePrice"])
+    return histories_of(coerce_numeric(listings, ["OriginalListPrice", "ListPrice"]), latest_reports(sales))
+
+
 def _on_map() -> Column:
     return stages.valid_geo() & F.col("Latitude").between(-90, 90) & F.col("Longitude").between(-180, 180)
 
@@ -160,3 +201,46 @@ def comparable_sales(spark: SparkSession, data_dir: str, as_of: str = DEFAULT_AS
         "ListingKey", "ListingContractDate", "asking_price_per_sqft", "comparables", "comparable_price_per_sqft",
         (F.col("asking_price_per_sqft") / F.col("comparable_price_per_sqft")).alias("asking_ratio"),
     )
+
+
+def gaps_of(sales: DataFrame) -> DataFrame:
+    """Per two districts: pairs of similar sales close to each other, and the median ratio of their prices.
+
+    A pair is two sales in different districts, of one subtype, within 2 km and 180 days. The ratio
+    is that of the price per square foot in ``district_a``, the first by name, to that in
+    ``district_b``. Sales without a district, subtype, date or positive price are left out.
+
+    Equal sales are compared once and counted as often as they stand there. Only places where a
+    second district is in reach are compared at all, so the work follows the borders.
+    """
+    alike = ["UnifiedSchoolDistrict", "PropertySubType", "Latitude", "Longitude", "price_per_sqft"]
+    day = F.unix_date(F.to_date("CloseDate")).alias("day")
+    rows = sales.where(F.col("price_per_sqft") > 0).select(*alike, day).dropna()
+    rows = rows.groupBy(*alike, "day").agg(F.count(F.lit(1)).alias("n"))
+
+    meeting = ["PropertySubType", "__x", "__y", "__z", "period"]
+    home = _in_cubes(rows, 0.0).withColumn("period", F.floor(F.col("day") / COMPARABLE_DAYS))
+    periods = F.sequence(*[F.floor((F.col("day") + reach) / COMPARABLE_DAYS) for reach in (-COMPARABLE_DAYS, COMPARABLE_DAYS)])
+    around = _in_cubes(rows, COMPARABLE_METRES).withColumn("period", F.explode(periods))
+    border = around.groupBy(*meeting).agg(
+        F.min("UnifiedSchoolDistrict").alias("least"), F.max("UnifiedSchoolDistrict").alias("most")
+    ).where("least < most").select(*meeting)
+    home = home.join(border, meeting, "left_semi").select(*meeting, *[F.col(c).alias(f"{c}_b") for c in (*alike, "day", "n") if c not in meeting])
+
+    pairs = around.join(home, meeting).where(
+        (F.col("UnifiedSchoolDistrict") < F.col("UnifiedSchoolDistrict_b"))
+        & (F.abs(F.col("day") - F.col("day_b")) <= COMPARABLE_DAYS)
+        & (_metres("Latitude", "Longitude", "Latitude_b", "Longitude_b") <= COMPARABLE_METRES)
+    )
+    districts = F.struct(F.col("UnifiedSchoolDistrict").alias("district_a"), F.col("UnifiedSchoolDistrict_b").alias("district_b"))
+    ratios = pairs.groupBy(
+        districts.alias("__g"), F.lit("ratio").alias("__m"), (F.col("price_per_sqft") / F.col("price_per_sqft_b")).alias("__v")
+    ).agg(F.sum(F.col("n") * F.col("n_b")).alias("__c"))
+    medians = quantiles_of_counts(ratios, [0.5]).select("__g", F.col("__q").alias("median_price_ratio"))
+    counted = ratios.groupBy("__g").agg(F.sum("__c").alias("neighbour_pairs"))
+    return counted.join(medians, "__g").select("__g.*", "neighbour_pairs", "median_price_ratio")
+
+
+def district_price_gaps(spark: SparkSession, data_dir: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
+    """What a school district is worth: similar homes sold on either side of a district border."""
+    return gaps_of(raw_to_analysis_dataset(spark, data_dir, as_of))

@@ -26,7 +26,8 @@ LARGEST = 1e9
 
 def home_attributes(sales: DataFrame) -> DataFrame:
     """Key, date, price and the attributes the model uses, none of them null."""
-    numbers = [F.coalesce(F.least(parse_number(c), F.lit(LARGEST)), F.lit(MISSING)).alias(c) for c in NUMBERS]
+    # Not `least`, which skips nulls and would make a missing number the largest.
+    numbers = [F.coalesce(F.when(parse_number(c) > LARGEST, LARGEST).otherwise(parse_number(c)), F.lit(MISSING)).alias(c) for c in NUMBERS]
     categories = [F.coalesce(c, F.lit("")).alias(c) for c in CATEGORIES]
     return sales.select("ListingKey", "CloseDate", "ClosePrice", *categories, *numbers)
 

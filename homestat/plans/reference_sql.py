@@ -443,7 +443,91 @@ SELECT CountyOrParish, median({num('ClosePrice')}) AS ClosePriceNumeric FROM pre
 GROUP BY 1 ORDER BY 2 DESC NULLS LAST, 1 LIMIT 10"""
 
 # Query name -> reference SQL.
+LISTING_HISTORIES = (
+    "WITH " + window_ctes("enrich").strip() + "," + scan_cte("listed", "listing_records", "listing", LISTING_COLUMNS)
+    + "," + scan_cte("sold", "sold_records", "sold", SOLD_COLUMNS) + f""",
+monthly AS (
+  SELECT ListingKey, regexp_extract(source_file, '[0-9]{{6}}') AS month, max({num('OriginalListPrice')}) AS original, max({num('ListPrice')}) AS price
+  FROM listed WHERE {residential()} AND ListingKey IS NOT NULL GROUP BY ALL
+),
+originals AS (SELECT ListingKey, arg_min(original, month) AS original FROM monthly WHERE original IS NOT NULL GROUP BY 1),
+prices AS (
+  SELECT ListingKey, '' AS month, original AS price FROM originals
+  UNION ALL SELECT ListingKey, month, price FROM monthly WHERE price IS NOT NULL
+),
+cuts AS (
+  SELECT ListingKey, count_if(price < earlier) AS price_cuts
+  FROM (SELECT *, lag(price) OVER (PARTITION BY ListingKey ORDER BY month) AS earlier FROM prices) GROUP BY 1
+),
+offered AS (
+  SELECT m.ListingKey, min(month) AS first_month, max(month) AS last_month, any_value(o.original) AS original_price,
+         arg_max(price, month) FILTER (price IS NOT NULL) AS last_price, coalesce(any_value(c.price_cuts), 0) AS price_cuts
+  FROM monthly m LEFT JOIN originals o USING (ListingKey) LEFT JOIN cuts c USING (ListingKey) GROUP BY 1
+),
+reports AS (
+  SELECT ListingKey, regexp_extract(source_file, '[0-9]{{6}}') AS month, {ts('PurchaseContractDate')} AS contract,
+         {ts('ContractStatusChangeDate')} AS status, {ts('CloseDate')} AS closed, {num('ClosePrice')} AS price
+  FROM sold WHERE {residential()} AND ListingKey IS NOT NULL
+),
+current AS (
+  SELECT * FROM reports
+  QUALIFY contract IS NULL OR row_number() OVER (
+    PARTITION BY ListingKey, CAST(contract AS DATE)
+    ORDER BY month DESC, status DESC NULLS LAST, closed DESC NULLS LAST, price DESC NULLS LAST) = 1
+),
+latest AS (
+  SELECT *, count(*) OVER (PARTITION BY ListingKey) AS sales FROM current
+  QUALIFY row_number() OVER (PARTITION BY ListingKey ORDER BY closed DESC NULLS LAST, price DESC NULLS LAST) = 1
+)
+SELECT ListingKey, first_month, last_month, original_price, last_price, CAST(price_cuts AS BIGINT) AS price_cuts,
+       coalesce(sales, 0) AS sales, closed AS close_date, price AS close_price
+FROM offered FULL JOIN latest USING (ListingKey)"""
+)
+
+
+def _numbers_of_files(scan: str, feed: str, columns: list[str]) -> str:
+    return "\nUNION ALL ".join(
+        f"SELECT '{feed}' AS feed, regexp_extract(source_file, '[0-9]{{6}}') AS month, '{c}' AS field, {num(c)} AS value FROM {scan}"
+        for c in CLEAN_NUMERIC if c in columns
+    )
+
+
+# Every value of two neighbouring files is compared with the shares of both files up to it.
+FEED_DRIFT = (
+    "WITH " + window_ctes("combine").strip() + "," + scan_cte("listed", "listing_records", "listing", LISTING_COLUMNS)
+    + "," + scan_cte("sold", "sold_records", "sold", SOLD_COLUMNS) + f""",
+numbers AS ({_numbers_of_files('sold', 'sold', SOLD_COLUMNS)}
+UNION ALL {_numbers_of_files('listed', 'listing', LISTING_COLUMNS)}),
+files AS (
+  SELECT *, lag(month) OVER (PARTITION BY feed, field ORDER BY month) AS earlier, lag(n) OVER (PARTITION BY feed, field ORDER BY month) AS earlier_n
+  FROM (SELECT feed, month, field, count(value) AS n, 100.0 * (count(*) - count(value)) / count(*) AS missing_percent FROM numbers GROUP BY ALL)
+),
+sides AS (
+  SELECT f.feed, f.month, f.field, v.value, CASE WHEN v.month = f.month THEN 1.0 / f.n ELSE -1.0 / f.earlier_n END AS step
+  FROM files f JOIN numbers v ON v.feed = f.feed AND v.field = f.field AND v.month IN (f.month, f.earlier)
+  WHERE v.value IS NOT NULL AND f.n > 0 AND f.earlier_n > 0
+),
+gaps AS (SELECT *, abs(sum(step) OVER (PARTITION BY feed, month, field ORDER BY value RANGE UNBOUNDED PRECEDING)) AS gap FROM sides)
+SELECT f.feed, f.month, f.field, f.missing_percent, max(g.gap) AS distance
+FROM files f LEFT JOIN gaps g USING (feed, month, field) GROUP BY ALL"""
+)
+
+# Every two sales are compared.
+DISTRICT_PRICE_GAPS = _FLAGGED_OUT + """,
+s AS (
+  SELECT UnifiedSchoolDistrict AS district, PropertySubType AS kind, radians(Latitude) AS lat, radians(Longitude) AS lon,
+         CAST(CloseDate AS DATE) AS day, price_per_sqft AS price
+  FROM flagged_out WHERE NOT remove_from_analysis_flag AND price_per_sqft > 0
+)
+SELECT a.district AS district_a, b.district AS district_b, count(*) AS neighbour_pairs, median(a.price / b.price) AS median_price_ratio
+FROM s a JOIN s b ON a.district < b.district AND a.kind = b.kind AND abs(a.day - b.day) <= 180
+WHERE 2 * 6371008.8 * asin(sqrt(least(1.0, pow(sin((b.lat - a.lat) / 2), 2) + cos(a.lat) * cos(b.lat) * pow(sin((b.lon - a.lon) / 2), 2)))) <= 2000
+GROUP BY ALL"""
+
 REFERENCE_SQL = {
+    "district_price_gaps": DISTRICT_PRICE_GAPS,
+    "listing_histories": LISTING_HISTORIES,
+    "feed_drift": FEED_DRIFT,
     "month_window": MONTH_WINDOW,
     "file_manifest": FILE_MANIFEST,
     "monthly_scan_sold": MONTHLY_SCAN_SOLD,

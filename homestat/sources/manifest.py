@@ -17,6 +17,8 @@ LISTING_PREFIX = "CRMLSListing"
 FILLED_SUFFIX = "_filled"
 EXTENSION = ".csv"
 FIRST_MONTH = "202401"
+# The month in the name of a chosen file.
+FILE_MONTH = "[0-9]{6}"
 DEFAULT_AS_OF = "2026-06-15"
 
 # Window rules: 'combine' ends at the last completed month, 'profile' also at the latest

@@ -5,7 +5,7 @@ import statistics
 
 from pyspark.sql import functions as F
 
-from homestat.plans.market import latest_reports, market_balance, with_comparables
+from homestat.plans.market import gaps_of, latest_reports, market_balance, with_comparables
 
 SALE = "PropertySubType string, Latitude double, Longitude double, CloseDate timestamp_ntz, price_per_sqft double"
 LISTING = "id long, PropertySubType string, Latitude double, Longitude double, ListingContractDate timestamp_ntz"
@@ -78,3 +78,24 @@ def test_comparables_match_brute_force(spark):
     out = with_comparables(spark.createDataFrame(listings, LISTING), spark.createDataFrame(sales, SALE))
     out = out.select("id", "comparables", F.round("comparable_price_per_sqft", 6).alias("price"))
     assert {r.id: (r.comparables, r.price) for r in out.collect()} == want
+
+
+def test_price_gaps_match_brute_force(spark):
+    rng, start = random.Random(5), dt.datetime(2025, 1, 1)
+    sales = []
+    for _ in range(500):
+        lat, lon = 34 + rng.random() * 0.08, -118 - rng.random() * 0.08
+        district = "West" if lon < -118.04 else rng.choice(["East", "Upper"])
+        sales.append((district, rng.choice("ab"), lat, lon, start + dt.timedelta(hours=rng.randrange(9600)), rng.uniform(1, 900)))
+    sales += sales[:100] + [(None, *sales[0][1:]), ("East", None, *sales[0][2:]), (*sales[0][:4], None, 5.0), (*sales[0][:5], 0.0)]
+    want = {}
+    valid = [s for s in sales if None not in s and s[5] > 0]
+    for a in valid:
+        for b in valid:
+            if a[0] < b[0] and a[1] == b[1] and abs((a[4].date() - b[4].date()).days) <= 180 and _metres(a[2:4], b[2:4]) <= 2000:
+                want.setdefault((a[0], b[0]), []).append(a[5] / b[5])
+    assert len(want) == 3
+    got = gaps_of(spark.createDataFrame(sales, "UnifiedSchoolDistrict string, " + SALE)).collect()
+    assert {(r.district_a, r.district_b): (r.neighbour_pairs, round(r.median_price_ratio, 9)) for r in got} == {
+        k: (len(v), round(statistics.median(v), 9)) for k, v in want.items()
+    }
