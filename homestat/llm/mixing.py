@@ -19,6 +19,8 @@ WORD = r"[^\x20\x09-\x0D]+"
 #: Ranges of the key for each time it doubles. Whatever the weights are, an exponential key falls
 #: into any one of them for at most one document in 4,000.
 RANGES_PER_DOUBLING = 1024
+#: Parts that the rows of each source are dealt into where they meet its plan.
+SOURCE_PARTS = 32
 
 
 def word_count(text: Column) -> Column:
@@ -138,10 +140,14 @@ def mix_sources(
     own, plan = (lambda field, of=of: F.col(f"{of}.{field}") for of in (mix_col, plan_col))
     sampled = (_key_range(own("key")) < plan("range")) | (F.struct(own("key"), own("id")) <= plan("last"))
     copies = plan("epochs") + F.coalesce(sampled, F.lit(False)).cast("int")
+    # A source may hold a large share of all rows, so its one plan is repeated for each part of them.
+    part_col = _unused("part", measured)
+    plans = plans.withColumn(part_col, F.explode(F.sequence(F.lit(0), F.lit(SOURCE_PARTS - 1))))
+    part = F.pmod(F.xxhash64(own("key"), own("id")), F.lit(SOURCE_PARTS)).cast("int")
     return (
-        measured.join(plans, own("source").eqNullSafe(plan("source")))
+        measured.join(plans, own("source").eqNullSafe(plan("source")) & (part == F.col(part_col)))
         .withColumn(mix_col, F.struct(own("size"), plan("source_size"), plan("target"), copies.alias("copies")))
-        .drop(plan_col)
+        .drop(plan_col, part_col)
     )
 
 

@@ -75,8 +75,8 @@ def test_mix_meets_targets(spark, docs):
 
 
 def test_mix_keeps_columns_with_the_names_it_uses(spark):
-    rows = [(i, "a b c", "s", f"p{i}", f"m{i}") for i in range(9)]
-    table = spark.createDataFrame(rows, "doc_id long, text string, source string, plan string, Mix string")
+    rows = [(i, "a b c", "s", f"p{i}", f"m{i}", f"q{i}") for i in range(9)]
+    table = spark.createDataFrame(rows, "doc_id long, text string, source string, plan string, Mix string, part string")
     assert sorted(map(tuple, mixing.mixed_documents(table).collect())) == rows
 
 
