@@ -4,10 +4,10 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.window import Window
 
 from homestat.functions.arith import safe_divide
 from homestat.operators.metrics import sale_metrics
+from homestat.operators.nearby import EARTH_MEAN_RADIUS_M, QUESTION, with_nearest
 from homestat.operators.prepare import coerce_dates, coerce_numeric, residential_filter
 from homestat.operators.quantiles import quantiles_of_counts
 from homestat.operators.segments import segment_summary
@@ -22,7 +22,6 @@ COUNTY_MONTH = ["CountyOrParish", "year_month"]
 COMPARABLE_DAYS = 180
 COMPARABLE_METRES = 2000.0
 COMPARABLE_SALES = 10
-EARTH_MEAN_RADIUS_M = 6371008.8
 
 
 def segment_price_trend(spark: SparkSession, data_dir: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
@@ -156,6 +155,17 @@ def _metres(lat1: str, lon1: str, lat2: str, lon2: str) -> Column:
     return 2 * EARTH_MEAN_RADIUS_M * F.asin(F.sqrt(F.least(half, F.lit(1.0))))
 
 
+def _whole(rows: DataFrame, wanted: Column, *columns: Column) -> DataFrame:
+    """The columns of the wanted rows that have a value in each.
+
+    The condition stands inside the generator: as a filter it would parse the extract's text
+    again for every mention of a column.
+    """
+    for column in columns:
+        wanted = wanted & column.isNotNull()
+    return rows.select(F.inline(F.when(wanted, F.array(F.struct(*columns)))))
+
+
 def with_comparables(listings: DataFrame, sales: DataFrame) -> DataFrame:
     """Each listing with the number and median price per square foot of its comparable sales.
 
@@ -163,30 +173,24 @@ def with_comparables(listings: DataFrame, sales: DataFrame) -> DataFrame:
     days before the listing; ties go to the later, then the dearer sale. Listings without a
     subtype, a date or a valid point have none.
 
-    Listings that ask the same question are answered once. Both sides meet in cubes of
-    space and periods of 180 days, and each task keeps its ten nearest before the shuffle.
+    Listings that ask the same question are answered once, and equal sales are compared once.
     """
-    question = ["PropertySubType", "Latitude", "Longitude", "__listed"]
-    asked = listings.withColumn("__listed", F.to_date("ListingContractDate"))
-    distinct = asked.where(_on_map()).select(*question).dropna().distinct()
-    day = F.unix_date("__listed")
-    periods = F.sequence(F.floor((day - COMPARABLE_DAYS) / COMPARABLE_DAYS), F.floor((day - 1) / COMPARABLE_DAYS))
-    questions = _in_cubes(distinct, COMPARABLE_METRES).withColumn("__period", F.explode(periods))
-
-    sold = sales.where(_on_map() & (F.col("price_per_sqft") > 0)).withColumn("__sold", F.to_date("CloseDate"))
-    sold = _in_cubes(sold.select("PropertySubType", "Latitude", "Longitude", "CloseDate", "__sold", "price_per_sqft"), 0.0)
-    sold = sold.withColumn("__period", F.floor(F.unix_date("__sold") / COMPARABLE_DAYS))
-    sold = sold.withColumnsRenamed({"Latitude": "__lat", "Longitude": "__lon"})
-
-    pairs = questions.join(sold, ["PropertySubType", "__x", "__y", "__z", "__period"])
-    pairs = pairs.withColumn("__metres", _metres("Latitude", "Longitude", "__lat", "__lon")).where(
-        F.date_diff("__listed", "__sold").between(1, COMPARABLE_DAYS) & (F.col("__metres") <= COMPARABLE_METRES)
+    placed = [F.col("PropertySubType").alias("kind"), F.col("Latitude").alias("lat"), F.col("Longitude").alias("lon")]
+    asked = listings.withColumn("__listed", F.unix_date(F.to_date("ListingContractDate")))
+    questions = _whole(asked, _on_map(), *placed, F.col("__listed").alias("day")).distinct()
+    sold = _whole(
+        sales, _on_map() & (F.col("price_per_sqft") > 0), *placed, F.col("CloseDate").alias("closed"), F.col("price_per_sqft").alias("price")
     )
-    nearest = Window.partitionBy(*question).orderBy("__metres", F.desc("CloseDate"), F.desc("price_per_sqft"))
-    answers = pairs.withColumn("__rank", F.row_number().over(nearest)).where(F.col("__rank") <= COMPARABLE_SALES)
-    answers = answers.groupBy(*question).agg(
-        F.count(F.lit(1)).alias("comparables"), F.median("price_per_sqft").alias("comparable_price_per_sqft")
+    sold = sold.groupBy(*sold.columns).agg(F.count(F.lit(1)).alias("n"))
+
+    answers = with_nearest(questions, sold, COMPARABLE_METRES, COMPARABLE_DAYS, COMPARABLE_SALES)
+    prices, n = F.sort_array("prices"), F.size("prices")
+    middle = [F.get(prices, F.floor(at).cast("int")) for at in ((n - 1) / 2, n / 2)]
+    answers = answers.select(
+        *[F.col(new).alias(old) for new, old in zip(QUESTION, ["PropertySubType", "Latitude", "Longitude", "__listed"])],
+        n.cast("long").alias("comparables"), (0.5 * middle[0] + 0.5 * middle[1]).alias("comparable_price_per_sqft"),
     )
+    question = answers.columns[:4]
     return asked.join(answers, question, "left").drop("__listed").fillna(0, ["comparables"])
 
 
