@@ -216,11 +216,16 @@ def gaps_of(sales: DataFrame) -> DataFrame:
 
     Equal sales are compared once and counted as often as they stand there. Only places where a
     second district is in reach are compared at all, so the work follows the borders.
+
+    Three steps read the equal sales. With a checkpoint folder, these are kept there, so that the sales and their
+    districts are computed once.
     """
     alike = ["UnifiedSchoolDistrict", "PropertySubType", "Latitude", "Longitude", "price_per_sqft"]
     day = F.unix_date(F.to_date("CloseDate")).alias("day")
     rows = sales.where(F.col("price_per_sqft") > 0).select(*alike, day).dropna()
     rows = rows.groupBy(*alike, "day").agg(F.count(F.lit(1)).alias("n"))
+    if sales.sparkSession.sparkContext.getCheckpointDir():
+        rows = rows.checkpoint()
 
     meeting = ["PropertySubType", "__x", "__y", "__z", "period"]
     home = _in_cubes(rows, 0.0).withColumn("period", F.floor(F.col("day") / COMPARABLE_DAYS))

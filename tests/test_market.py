@@ -99,3 +99,13 @@ def test_price_gaps_match_brute_force(spark):
     assert {(r.district_a, r.district_b): (r.neighbour_pairs, round(r.median_price_ratio, 9)) for r in got} == {
         k: (len(v), round(statistics.median(v), 9)) for k, v in want.items()
     }
+
+
+def test_price_gaps_compute_the_sales_once(spark):
+    sales = spark.range(100).selectExpr(
+        "if(id % 2 = 0, 'East', 'West') UnifiedSchoolDistrict", "'a' PropertySubType", "34 + id / 10000 Latitude",
+        "-118D Longitude", "timestamp_ntz'2025-01-01 00:00:00' CloseDate", "1D + id price_per_sqft",
+    )
+    gaps = gaps_of(sales)
+    assert [r.neighbour_pairs for r in gaps.collect()] == [2500]
+    assert "Range (0, 100" not in gaps._jdf.queryExecution().executedPlan().toString()
