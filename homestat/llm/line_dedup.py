@@ -316,7 +316,9 @@ def drop_repeated_passages(
     rows = _flagged(_rows(docs, id_col, text_col, F.struct("*").alias("doc")), spans.select("row"))
     joined = rows.where("may").join(spans, ["id", "row"], "left")
     text = F.col("doc")[text_col]
-    cut = F.pandas_udf(_without, "binary")(text.cast("binary"), F.col("spans.start"), F.col("spans.end")).cast("string")
+    # Else a filter on the new text would have every text cut a second time, by further Python workers.
+    without = F.pandas_udf(_without, "binary").asNondeterministic()
+    cut = without(text.cast("binary"), F.col("spans.start"), F.col("spans.end")).cast("string")
 
     def columns(text: Column, removed: Column) -> list[Column]:
         kept = [(text if name == text_col else F.col("doc")[name]).alias(name) for name in docs.columns if name != "removed"]

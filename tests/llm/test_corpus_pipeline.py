@@ -42,3 +42,11 @@ def test_empty_tables(spark, tmp_path):
     spark.createDataFrame([], "doc_id long, text string, lang string, source string, n_chars long").write.parquet(f"{tmp_path}/documents.parquet")
     spark.createDataFrame([], "doc_id long, toxic int").write.parquet(f"{tmp_path}/labels.parquet")
     assert corpus_pipeline.run(spark, str(tmp_path)).count() == 0
+
+
+def test_texts_without_repeated_passages_are_cut_once(spark, tmp_path):
+    passage = prose(900, 80)
+    rows = [(k, f"{prose(k, 100)} {passage}", "en", "s", 1) for k in range(3)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string, n_chars long")
+    cut = corpus_pipeline.drop_repeated_lines(spark, docs, str(tmp_path))
+    assert cut._jdf.queryExecution().executedPlan().toString().count("ArrowEvalPython") == 1
