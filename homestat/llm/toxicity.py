@@ -8,7 +8,7 @@ sample, and then scores every window of every text.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pandas as pd
@@ -43,15 +43,19 @@ def _words(text: str | None) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
 
 
 class Lexicon:
-    """Evidence for the label in words and letter triples, from labelled texts."""
+    """Evidence for the label in words and letter triples, from labelled texts.
+
+    The words of one text at a time are in memory, and of the others only which words they have.
+    """
 
     def __init__(self, texts: list[str], labels: np.ndarray):
-        found = [_words(t) for t in texts]
-        sets = [np.unique(words) for words, _, _ in found]
-        known, inverse = np.unique(np.concatenate(sets), return_inverse=True)
+        sets = [np.unique(_words(t)[0]) for t in texts]
         owner = np.repeat(labels, [len(s) for s in sets])
+        known, inverse = np.unique(np.concatenate(sets), return_inverse=True)
+        del sets
         toxic = np.bincount(inverse, owner, len(known))
         total = np.bincount(inverse, minlength=len(known))
+        del inverse, owner
         often = total >= MIN_DOCS
         self.share = min(max(float(labels.mean()), 0.01), 0.99)
         self.known, self.toxic, self.total = known[often], toxic[often], total[often]
@@ -63,7 +67,7 @@ class Lexicon:
         }
         values, counts = np.zeros(TRIPLES), np.full(TRIPLES, 4.0)
         done = np.zeros(len(self.known), bool)
-        for words, triples, first in found:
+        for words, triples, first in map(_words, texts):
             place, ok = self._place(words)
             new = np.flatnonzero(ok & ~done[place])
             new = new[np.unique(place[new], return_index=True)[1]]
@@ -199,14 +203,17 @@ class ToxicityModel:
 
     def __init__(self, texts: list[str], labels: np.ndarray, steps: int = 300, batch: int = 64):
         self.lexicon, self.network = Lexicon(texts, labels), Network()
-        rows = [self.lexicon.inputs(t, int(y)) for t, y in zip(texts, labels, strict=True)]
+
+        def rows() -> Iterator[np.ndarray]:
+            return (self.lexicon.inputs(t, int(y)) for t, y in zip(texts, labels, strict=True))
+
         # A text's label says what its most telling window must show.
         telling = []
-        for row in rows:
+        for row in rows():
             gain = np.concatenate([[0], np.cumsum(np.maximum(row[:, 0], 0))])
             starts = np.arange(0, max(len(row) - WINDOW + STRIDE, 1), STRIDE)
             best = starts[np.argmax(gain[np.minimum(starts + WINDOW, len(row))] - gain[np.minimum(starts, len(row))])]
-            telling.append(row[best : best + WINDOW])
+            telling.append(row[best : best + WINDOW].copy())
         x, mask, _ = windows(telling)
         draw = np.random.default_rng(11)
         sides = [np.flatnonzero(labels == y) for y in (0, 1)]
@@ -217,7 +224,7 @@ class ToxicityModel:
 
         _adam(self.network.w, gradient, steps, 0.01)
         self.last = {"w": np.array([1.0, 0.0, 0.0, np.log(self.share_odds(labels))], "f4")}
-        signs = self._signs(rows)
+        signs = self._signs(rows())
 
         def last_gradient(_: int) -> dict[str, np.ndarray]:
             error = _sigmoid(signs @ self.last["w"]) - labels
@@ -229,30 +236,35 @@ class ToxicityModel:
     def share_odds(labels: np.ndarray) -> float:
         return float(labels.mean() / (1 - labels.mean()))
 
-    def _signs(self, rows: list[np.ndarray]) -> np.ndarray:
-        """Per text: the highest window logit, the sum of all windows' probabilities, their number, 1."""
-        best, total = np.full(len(rows), -30, "f4"), np.zeros(len(rows), "f4")
-        number = np.zeros(len(rows), "f4")
-        groups, size = [[]], 0
-        for i, row in enumerate(rows):
+    def _signs(self, rows: Iterable[np.ndarray]) -> np.ndarray:
+        """Per text: the highest window logit, the sum of all windows' probabilities, their number, 1.
+
+        About 100,000 words of the texts are taken from `rows` at a time.
+        """
+        out, group, size = [], [], 0
+        for row in rows:
             if size > 100_000:
-                groups, size = [*groups, []], 0
-            groups[-1].append(i)
+                out.append(self._group_signs(group))
+                group, size = [], 0
+            group.append(row)
             size += len(row) + WINDOW
-        for group in filter(None, groups):
-            x, mask, owner = windows([rows[i] for i in group])
-            own = np.array(group)[owner]
-            logits = np.concatenate([self.network.logits(x[:, k : k + 1024], mask[:, k : k + 1024]) for k in range(0, len(own), 1024)])
-            np.maximum.at(best, own, logits)
-            np.add.at(total, own, _sigmoid(logits))
-            np.add.at(number, own, 1)
+        return np.concatenate([*out, self._group_signs(group)])
+
+    def _group_signs(self, rows: list[np.ndarray]) -> np.ndarray:
+        best, total = np.full(len(rows), -30, "f4"), np.zeros(len(rows), "f4")
+        number = np.zeros(len(rows), "f4")
+        x, mask, own = windows(rows)
+        logits = np.concatenate([self.network.logits(x[:, k : k + 1024], mask[:, k : k + 1024]) for k in range(0, len(own), 1024)])
+        np.maximum.at(best, own, logits)
+        np.add.at(total, own, _sigmoid(logits))
+        np.add.at(number, own, 1)
         return np.column_stack([best, np.log1p(total), np.log(number), np.ones(len(rows))]).astype("f4")
 
     def scores(self, texts: list[str | None]) -> np.ndarray:
         """A score from 0 to 1 for each whole text."""
         if not len(texts):
             return np.zeros(0)
-        return _sigmoid(self._signs([self.lexicon.inputs(t) for t in texts]) @ self.last["w"]).astype(float)
+        return _sigmoid(self._signs(map(self.lexicon.inputs, texts)) @ self.last["w"]).astype(float)
 
 
 def fit_toxicity(docs: DataFrame, labels: DataFrame, rows: int = FIT_ROWS, chars: int = FIT_CHARS) -> ToxicityModel | float:
